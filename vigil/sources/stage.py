@@ -21,14 +21,28 @@ class StageDirMissing(RuntimeError):
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder."""
+    """The session's shared checkpoint folder.
+
+    Taken from the session (``SparkContext.getCheckpointDir`` or
+    ``spark.checkpoint.dir``). Only when the session names none, a
+    ``vigil-checkpoints`` folder inside the session's warehouse location
+    (``spark.sql.warehouse.dir``, which a cluster also keeps on shared
+    storage) is registered as the checkpoint folder.
+    """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+        if d:
+            spark.sparkContext.setCheckpointDir(d)
+            d = spark.sparkContext.getCheckpointDir() or d
     if not d:
-        raise StageDirMissing(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder on shared "
-            "storage; stage tables and stream state are kept there")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise StageDirMissing(
+                "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder on "
+                "shared storage; stage tables and stream state are kept there")
+        spark.sparkContext.setCheckpointDir(posixpath.join(warehouse, "vigil-checkpoints"))
+        d = spark.sparkContext.getCheckpointDir()
     return d
 
 

@@ -58,28 +58,27 @@ def flag_families(df: DataFrame, marker: str = "qa_") -> DataFrame:
 def quality_matrix(df: DataFrame, flags: Sequence[str] | None = None) -> DataFrame:
     """Per flag: rows whose code starts M, F, I, S, T; NULL rows; any other code.
 
-    One scan and one global aggregate: 7 conditional counts per flag, then
-    the single result row is reshaped into one row per flag.
+    One scan: each row is stacked into (flag, family) pairs inside the scan
+    stage and counted by a partial aggregate, so only a few (flag, family)
+    counts per task cross the shuffle. The small result is then turned into
+    one row per flag.
     """
     flags = list(flags) if flags is not None else flag_columns(df)
-    aggs = []
-    for i, f in enumerate(flags):
-        c = F.col(f)
-        first = F.substring(c, 1, 1)
-        for fam in FAMILIES:
-            aggs.append(F.count_if(first == fam).alias(f"f{i}_{fam}"))
-        aggs.append(F.count_if(c.isNull()).alias(f"f{i}_null"))
-        aggs.append(F.count_if(c.isNotNull() & ~first.isin(*FAMILIES)).alias(f"f{i}_other"))
-    wide = df.agg(*aggs)
-    rows = []
-    for i, f in enumerate(flags):
-        rows.append(F.struct(
-            F.lit(f).alias("flag"),
-            *[F.col(f"f{i}_{fam}").alias(f"n_{fam.lower()}") for fam in FAMILIES],
-            F.col(f"f{i}_null").alias("n_null"),
-            F.col(f"f{i}_other").alias("n_other"),
-        ))
-    return wide.select(F.inline(F.array(*rows)))
+    pairs = F.array(*[F.struct(F.lit(f).alias("flag"), flag_family(F.col(f)).alias("family"))
+                      for f in flags])
+    long = df.select(F.inline(pairs))
+    family = F.col("family")
+    fam_key = (F.when(family.isNull(), F.lit("null"))
+               .when(family.isin(*FAMILIES), F.lower(family)).otherwise(F.lit("other")))
+    counts = long.groupBy("flag", fam_key.alias("fam")).agg(F.count(F.lit(1)).alias("n"))
+    names = [fam.lower() for fam in FAMILIES] + ["null", "other"]
+    wide = counts.groupBy("flag").agg(*[
+        F.coalesce(F.sum(F.when(F.col("fam") == nm, F.col("n"))), F.lit(0)).cast("bigint").alias(f"n_{nm}")
+        for nm in names])
+    listed = df.sparkSession.createDataFrame([(f,) for f in flags], "flag string")
+    return (listed.join(wide, "flag", "left")
+            .select("flag", *[F.coalesce(F.col(f"n_{nm}"), F.lit(0)).cast("bigint").alias(f"n_{nm}")
+                              for nm in names]))
 
 
 def top_flags(matrix: DataFrame, count_col: str, k: int = 5) -> DataFrame:

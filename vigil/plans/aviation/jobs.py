@@ -42,13 +42,13 @@ def dataset_stage(spark: SparkSession, base_dir: str, *parts: str) -> str:
 def flagged_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (flag_airports(load_raw(spark, base_dir, "airports")),
             flag_planes(load_raw(spark, base_dir, "planes")),
-            flag_flights(load_raw(spark, base_dir, "flights")))
+            flag_flights(load_raw(spark, base_dir, "flights", spread=True)))
 
 
 def cleaned_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (clean_airports(load_raw(spark, base_dir, "airports")),
             clean_planes(load_raw(spark, base_dir, "planes")),
-            clean_flights(load_raw(spark, base_dir, "flights")))
+            clean_flights(load_raw(spark, base_dir, "flights", spread=True)))
 
 
 def star_of(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def plane_quality_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flight_quality_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flag raw flights and save the flagged table."""
-    df = flag_flights(load_raw(spark, base_dir, "flights"))
+    df = flag_flights(load_raw(spark, base_dir, "flights", spread=True))
     return save_and_reload(spark, df, dataset_stage(spark, base_dir, "flights_flagged"))
 
 
@@ -129,12 +129,12 @@ def plane_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def flight_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = clean_flights(load_raw(spark, base_dir, "flights"))
+    df = clean_flights(load_raw(spark, base_dir, "flights", spread=True))
     return save_and_reload(spark, df, dataset_stage(spark, base_dir, "flights_clean"))
 
 
 def flight_departure_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _departure_text(load_raw(spark, base_dir, "flights"))
+    return _departure_text(load_raw(spark, base_dir, "flights", spread=True))
 
 
 def flight_star(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def flight_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     fills in are left out. The quantile sketch merges map-side, so the
     busiest origin is never gathered into one task.
     """
-    raw = load_raw(spark, base_dir, "flights")
+    raw = load_raw(spark, base_dir, "flights", spread=True)
     from vigil.functions.text import to_int
     delays = raw.select("origin", to_int("dep_delay").alias("dep_delay")).where(
         F.col("dep_delay").isNotNull())
@@ -163,7 +163,7 @@ def flight_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def distinct_planes_per_carrier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flights and approximate distinct planes per carrier (HyperLogLog++, 1% error)."""
-    raw = load_raw(spark, base_dir, "flights").select("carrier", "tailnum")
+    raw = load_raw(spark, base_dir, "flights", spread=True).select("carrier", "tailnum")
     return raw.groupBy("carrier").agg(
         F.count(F.lit(1)).alias("n_flights"),
         F.approx_count_distinct("tailnum", 0.01).alias("n_planes"))
@@ -301,7 +301,7 @@ def aviation_batch_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     out = {}
     airports_raw = load_raw(spark, base_dir, "airports")
     planes_raw = load_raw(spark, base_dir, "planes")
-    flights_raw = load_raw(spark, base_dir, "flights")
+    flights_raw = load_raw(spark, base_dir, "flights", spread=True)
     fa = save_and_reload(spark, flag_airports(airports_raw), dataset_stage(spark, base_dir, "airports_flagged"))
     fp = save_and_reload(spark, flag_planes(planes_raw), dataset_stage(spark, base_dir, "planes_flagged"))
     ff = save_and_reload(spark, flag_flights(flights_raw), dataset_stage(spark, base_dir, "flights_flagged"))

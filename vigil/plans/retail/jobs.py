@@ -9,11 +9,11 @@ from vigil.sources.files import load_raw
 
 
 def _sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return core.clean_retail(load_raw(spark, base_dir, "retail"))
+    return core.clean_retail(load_raw(spark, base_dir, "retail", spread=True))
 
 
 def retail_quality_flags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return core.flag_retail(load_raw(spark, base_dir, "retail"))
+    return core.flag_retail(load_raw(spark, base_dir, "retail", spread=True))
 
 
 def retail_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,4 +73,4 @@ def most_frequent_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gift_units_net(spark: SparkSession, base_dir: str) -> DataFrame:
-    return core.gift_units_net(load_raw(spark, base_dir, "retail"))
+    return core.gift_units_net(load_raw(spark, base_dir, "retail", spread=True))

@@ -58,11 +58,39 @@ def sql_over_views(spark: SparkSession, text: str, **tables: DataFrame) -> DataF
     return spark.sql(text)
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Location of table ``name`` under a folder holding one ``name.parquet`` per table."""
-    return os.path.join(base_dir, f"{name}.parquet")
+# Session setting naming the format of raw tables: ``parquet`` (default) or ``csv``.
+RAW_FORMAT_CONF = "vigil.raw.format"
 
 
-def load_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``base_dir`` with its declared schema and column order."""
-    return read_parquet(spark, table_path(base_dir, name), RAW_SCHEMAS[name])
+def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of table ``name`` under a folder holding one ``name.<fmt>`` per table."""
+    return os.path.join(base_dir, f"{name}.{fmt}")
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all task slots when it arrives in fewer splits than slots.
+
+    A large table stored as a few big row groups scans as a few tasks, leaving
+    most cores idle for every narrow step that follows. On a cluster reading
+    many files the split count already exceeds the slots and nothing changes.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def load_raw(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read raw table ``name`` from ``base_dir`` with its declared schema and column order.
+
+    ``spread`` is for fact tables: see :func:`spread_input`.
+    """
+    fmt = spark.conf.get(RAW_FORMAT_CONF, "parquet")
+    schema = RAW_SCHEMAS[name]
+    if fmt == "csv":
+        # Text tables bind every column as text by the declared order; census binds its
+        # declared types, so cells that do not parse become NULL.
+        df = read_csv_typed(spark, table_path(base_dir, name, "csv"), schema)
+    else:
+        df = read_parquet(spark, table_path(base_dir, name), schema)
+    return spread_input(df) if spread else df

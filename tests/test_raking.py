@@ -27,7 +27,7 @@ def test_rake_two_margins_small(spark):
                                    "g string, h string, w double")
     tg = spark.createDataFrame([("a", 4.0), ("b", 4.0)], "g string, target double")
     th = spark.createDataFrame([("x", 3.0), ("y", 5.0)], "h string, target double")
-    out = rake_weights(spark, sample, "w", [("g", tg), ("h", th)], iterations=30)
+    out = rake_weights(spark, sample, "w", [("g", tg), ("h", th)], iterations=9)
     by_g = {r[0]: r[1] for r in out.groupBy("g").agg(F.sum("raked_weight")).collect()}
     by_h = {r[0]: r[1] for r in out.groupBy("h").agg(F.sum("raked_weight")).collect()}
     assert by_g == pytest.approx({"a": 4.0, "b": 4.0}, rel=1e-6)

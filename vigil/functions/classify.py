@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -56,5 +57,5 @@ def bucket(c: str | Column, bounds: Sequence[tuple[str, float | None, float | No
 
 def any_token(c: str | Column, tokens: Sequence[str], sep: str = " ") -> Column:
     """True when a ``sep``-separated word of ``c`` equals one of ``tokens``; False for NULL."""
-    words = F.split(col_of(c), "\\" + sep if sep in ".|*+?()[]{}^$\\" else sep)
+    words = F.split(col_of(c), re.escape(sep))
     return F.coalesce(F.arrays_overlap(words, F.array(*[F.lit(t) for t in tokens])), F.lit(False))

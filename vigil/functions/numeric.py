@@ -24,9 +24,9 @@ def _as_long(v: str | Column | int) -> Column:
 
 
 def floor_div(a: str | Column | int, b: str | Column | int) -> Column:
-    """floor(a / b) for a positive divisor, exact for any integer ``a``."""
+    """floor(a / b), exact for any integer ``a``; NULL unless the divisor is positive."""
     a, b = _as_long(a), _as_long(b)
-    return int_div(a - F.pmod(a, b), b)
+    return F.when(b > 0, int_div(a - F.pmod(a, b), b))
 
 
 def ceil_ratio(total: str | Column, count: str | Column) -> Column:

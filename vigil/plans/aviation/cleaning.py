@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from vigil.functions.classify import any_token, bucket, keyword_class
 from vigil.functions.clock import clock_minutes, minutes_to_clock
-from vigil.functions.numeric import ceil_ratio, floor_div, int_div
-from vigil.functions.text import DECIMAL_PATTERN, is_blank, to_double, to_int
+from vigil.functions.numeric import ceil_ratio, floor_div
+from vigil.functions.text import is_blank, lpad_keep, to_double, to_int
 from vigil.operators.joins import attach_group_stat
 
 # Airport kind by a word contained in the name: first class that matches wins.
@@ -138,9 +138,8 @@ def clean_planes(planes: DataFrame) -> DataFrame:
     maker = maker.otherwise(F.col("manufacturer"))
     model = F.trim(F.regexp_replace(F.col("model"), r"\([^()]*\)", ""))
     speed = F.coalesce(F.col("speed"), _ceil_seats_speed(F.col("seats")))
-    piece = F.lower(F.get(F.split(F.col("engine"), "-"), 1))
-    engine_type = (F.when(F.get(F.split(F.col("engine"), "-"), 1).isin("jet", "fan", "prop", "shaft"),
-                          F.upper(piece))
+    piece = F.get(F.split(F.col("engine"), "-"), 1)
+    engine_type = (F.when(piece.isin("jet", "fan", "prop", "shaft"), F.upper(piece))
                    .when(F.col("engine").endswith("Cycle"), F.lit("CYCLE"))
                    .otherwise(F.col("engine")))
     tailchar = F.regexp_replace(F.substring(F.col("tailnum"), 2, 6), "[0-9]", "")
@@ -163,8 +162,6 @@ def flight_departure_text(flights: DataFrame) -> DataFrame:
     Parts are trimmed and zero-padded but not checked; NULL when any part is
     NULL or empty. Text wider than its field is kept whole.
     """
-    from vigil.functions.text import lpad_keep
-
     parts = [(F.trim(F.col(c)), w) for c, w in
              (("year", 4), ("month", 2), ("day", 2), ("hour", 2), ("minute", 2))]
     any_missing = None
@@ -235,5 +232,4 @@ def clean_flights(flights: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["clean_airports", "clean_flights", "clean_planes", "flight_departure_text",
-           "int_div", "season_of"]
+__all__ = ["clean_airports", "clean_flights", "clean_planes", "flight_departure_text", "season_of"]

@@ -14,7 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators.analytics import approx_distinct_count, approx_quantiles
+from vigil.functions.text import to_int
+from vigil.operators.analytics import approx_quantiles
 from vigil.operators.quality import code_counts, flag_value_pairs, quality_matrix, top_flags
 from vigil.plans.aviation import reports
 from vigil.plans.aviation.cleaning import (
@@ -153,7 +154,6 @@ def flight_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     busiest origin is never gathered into one task.
     """
     raw = load_raw(spark, base_dir, "flights", spread=True)
-    from vigil.functions.text import to_int
     delays = raw.select("origin", to_int("dep_delay").alias("dep_delay")).where(
         F.col("dep_delay").isNotNull())
     q = approx_quantiles(delays, ["origin"], "dep_delay", [0.5, 0.9, 0.99],
@@ -296,7 +296,7 @@ def aviation_batch_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     matrix, then answer every flight report from the saved wide table. Each
     stage reads the files the previous stage wrote, so lineage stays short
     and a lost executor re-reads files rather than recomputing the chain.
-    Returns one row per saved table: its name, location and row count.
+    Returns one row per saved table: its name and row count.
     """
     out = {}
     airports_raw = load_raw(spark, base_dir, "airports")

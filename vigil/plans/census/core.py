@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.rules import Flag
 from vigil.operators.analytics import ceil_mean, share_of_total
 from vigil.operators.columns import trim_strings
+from vigil.operators.joins import size_checked_broadcast
 from vigil.operators.quality import add_flags
 from vigil.sources.stage import shared_dir
 
@@ -140,6 +141,8 @@ def rake_weights(spark: SparkSession, sample: DataFrame, weight: str,
     needs weighted totals per cell (one combination of margin values), so
     the sample is aggregated to cells once, the factors are fitted on that
     small table, and the final factor per cell is joined back to every row.
+    Each pass computes a margin's current totals with a window over the
+    cells, so the plan grows by one step per margin rather than doubling.
     Values without a target keep factor 1.
     """
     shared_dir(spark)  # checkpoints of the small cell table go to the shared folder
@@ -148,24 +151,26 @@ def rake_weights(spark: SparkSession, sample: DataFrame, weight: str,
     cells = cells.withColumn("__factor", F.lit(1.0))
     if checkpoint:
         cells = cells.checkpoint(eager=True)
-    for _ in range(iterations):
-        for column, targets in margins:
-            current = (cells.groupBy(column)
-                       .agg(F.sum(F.col("__w") * F.col("__factor")).alias("__cur")))
-            adj = (current.join(targets, column, "left")
-                   .select(F.col(column).alias("__value"),
-                           F.coalesce(F.try_divide(F.col("target"), F.col("__cur")),
-                                      F.lit(1.0)).alias("__adj")))
-            cells = (cells.join(adj, F.col(column).eqNullSafe(F.col("__value")), "left")
-                     .select(*keys, "__w",
-                             (F.col("__factor") * F.coalesce(F.col("__adj"), F.lit(1.0))).alias("__factor")))
+    fixed = []
+    for column, targets in margins:
+        t = targets.select(F.col(column).alias("__value"), F.col("target").cast("double").alias("__target"))
         if checkpoint:
+            t = t.checkpoint(eager=True)
+        fixed.append((column, size_checked_broadcast(t)))
+    for done in range(1, iterations + 1):
+        for column, targets in fixed:
+            current = F.sum(F.col("__w") * F.col("__factor")).over(Window.partitionBy(column))
+            adjusted = (cells.withColumn("__cur", current)
+                        .join(targets, F.col(column).eqNullSafe(F.col("__value")), "left"))
+            ratio = F.coalesce(F.try_divide(F.col("__target"), F.col("__cur")), F.lit(1.0))
+            cells = adjusted.select(*keys, "__w", (F.col("__factor") * ratio).alias("__factor"))
+        if checkpoint and (done % 3 == 0 or done == iterations):
             cells = cells.checkpoint(eager=True)
     factors = cells.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], "__factor")
     cond = None
     for i, k in enumerate(keys):
-        t = F.col(k).eqNullSafe(F.col(f"__k{i}"))
-        cond = t if cond is None else (cond & t)
+        test = F.col(k).eqNullSafe(F.col(f"__k{i}"))
+        cond = test if cond is None else (cond & test)
     joined = sample.join(factors, cond, "left")
     return joined.select(*sample.columns,
                          (F.col(weight) * F.coalesce(F.col("__factor"), F.lit(1.0))).alias("raked_weight"))

@@ -38,10 +38,9 @@ ORDERED = {
 
 def _job(name):
     for m in MODULES:
-        for candidate in (name, name + "_job"):
-            fn = getattr(m, candidate, None)
-            if callable(fn):
-                return fn
+        fn = getattr(m, name, None)
+        if callable(fn) and getattr(fn, "__module__", None) == m.__name__:
+            return fn
     return None
 
 

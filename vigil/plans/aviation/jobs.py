@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from vigil.functions.text import to_int
 from vigil.operators.analytics import approx_quantiles
-from vigil.operators.quality import code_counts, flag_value_pairs, quality_matrix, top_flags
+from vigil.operators.quality import code_counts, quality_matrix, top_flags
+from vigil.operators.quality import flag_value_pairs as failing_values
 from vigil.plans.aviation import reports
 from vigil.plans.aviation.cleaning import (
     clean_airports,
@@ -91,12 +92,12 @@ def quality_code_counts(spark: SparkSession, base_dir: str) -> DataFrame:
             .unionByName(code_counts(flights, "flights")))
 
 
-def flag_value_pairs_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def flag_value_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per failed single-column rule, the raw values that failed it and how often."""
     airports, planes, flights = flagged_tables(spark, base_dir)
-    return (flag_value_pairs(airports, "airports")
-            .unionByName(flag_value_pairs(planes, "planes"))
-            .unionByName(flag_value_pairs(flights, "flights")))
+    return (failing_values(airports, "airports")
+            .unionByName(failing_values(planes, "planes"))
+            .unionByName(failing_values(flights, "flights")))
 
 
 def aviation_quality_matrix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Cleaning steps on small hand-made rows: typing, repairs, imputations, classes."""
 
+# Every row below is made up for these tests; the malformed values are deliberate.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """Round trips through fresh temporary folders."""
 
+# Every row below is made up for these tests; the malformed values are deliberate.
+
 from __future__ import annotations
 
 import os

@@ -1,5 +1,7 @@
 """Generic operators against brute-force answers on small hand-made rows."""
 
+# Every row below is made up for these tests; the malformed values are deliberate.
+
 from __future__ import annotations
 
 import math

@@ -1,5 +1,7 @@
 """Boundary cases of the quality rules on small hand-made rows, odd rows included."""
 
+# Every row below is made up for these tests; the malformed values are deliberate.
+
 from __future__ import annotations
 
 import pytest

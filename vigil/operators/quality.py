@@ -1,10 +1,9 @@
 """Quality flags and the reports built on them.
 
 Flags are added in one projection per table. Reports over flags avoid
-exploding rows across the shuffle: the quality matrix is one global
-aggregate with a conditional count per (flag, family), and code counts
-aggregate right after an in-stage ``stack``, so only per-code partial counts
-cross the network.
+exploding rows across the shuffle: the quality matrix and the code counts
+stack each row into (flag, code) pairs inside the scan stage and count them
+with a partial aggregate, so only small per-code counts cross the network.
 """
 
 from __future__ import annotations

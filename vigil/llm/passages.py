@@ -6,7 +6,7 @@ under a repeat is cut. All windows are judged on the texts as given.
 
 Two passes find the repeats. The first counts all windows in a count-min sketch,
 which may count too high but never too low. The second sends only the windows
-that seem to occur twice or more to be grouped exactly, by 128 bits of hash, so
+that seem to occur twice or more to be grouped exactly, by 96 bits of hash, so
 none is lost and the bulk of the corpus, which is unique, never moves.
 """
 
@@ -50,7 +50,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
         at, first = windows(words, size)
         often = np.flatnonzero(estimates(first, answers, groups) > 1)
         at, first = at[often], first[often]
-        second = windows(words, size, seed=1)[1][often]
+        second = windows(words, size, seed=1)[1][often] >> np.uint64(32)
         ids = table["id"].combine_chunks().fill_null(_LAST).to_numpy()
         order = np.lexsort((second, first))
         return words, at[order], ids[words.text_of()[at[order]]], np.stack([first[order], second[order]])
@@ -66,13 +66,13 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
         _, _, ids, pair = candidates(table, answers)
         at = runs(pair)
         least = np.minimum.reduceat(ids, at) if len(at) else ids
-        return _asked([(s, key[0].as_py(), pack(pair[0, at[a:b]], True), pair[1, at[a:b]].tobytes(), pack(least[a:b]))
+        return _asked([(s, key[0].as_py(), pack(pair[0, at[a:b]], True), pack(pair[1, at[a:b]]), pack(least[a:b]))
                        for s, a, b in sent(pair, at)])
 
     def answer(table: pa.Table) -> pa.Table:
         """The smallest document of each window, for each group that asked, in the order it asked."""
         first = [unpack(x.as_py(), True) for x in table["first"]]
-        pair = np.stack([np.concatenate(first), np.frombuffer(b"".join(x.as_py() for x in table["second"]), np.uint64)])
+        pair = np.stack([np.concatenate(first), np.concatenate([unpack(x.as_py()) for x in table["second"]])])
         ids = np.concatenate([unpack(x.as_py()) for x in table["least"]]).astype(np.int64)
         order = np.lexsort((pair[1], pair[0]))
         at = runs(pair[:, order])

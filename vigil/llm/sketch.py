@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 LEAST_GROUPS = 64
 DEPTH = 2
 _FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)
@@ -31,15 +31,18 @@ def group_count(docs: DataFrame, text: str = "text") -> int:
 
 
 def pack(values: np.ndarray, ascending: bool = False) -> bytes:
-    """Integers byte plane by byte plane, which the shuffle compresses well; ascending ones as steps."""
+    """Integers compressed byte plane by byte plane; ascending ones as steps."""
     v = values.astype(np.uint64)
     if ascending:
         v[1:] = v[1:] - v[:-1]
-    return v.view(np.uint8).reshape(-1, 8).T.tobytes()
+    planes = v.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(v).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpack(data: bytes, ascending: bool = False) -> np.ndarray:
-    v = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], n * 8, "zstd"), np.uint8).reshape(8, n)
+    v = np.ascontiguousarray(planes.T).view(np.uint64).ravel()
     return np.cumsum(v, dtype=np.uint64) if ascending else v
 
 

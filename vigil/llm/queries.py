@@ -2,10 +2,29 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.bpe import decode_ids, encode_texts
+from vigil.llm.credentials import find_secrets
+from vigil.llm.importance import select_by_importance
+from vigil.llm.licenses import find_licenses
+from vigil.llm.packing import count_tokens, pack_documents
 from vigil.llm.passages import remove_repeated_passages
+from vigil.llm.urls import Rule, judge_urls, site_rule
+
+SITES = (site_rule("allow", "com", "/"), site_rule("block", "example.com", "/en/"),
+         site_rule("allow", "www.example.com", "/en/"), site_rule("block", "net", "/es/"),
+         site_rule("block", "net", "/fr/"))
+# Hosts that say themselves what they are; for URLs that no site rule covers.
+UNWANTED = Rule(None, "block", tuple(f"+{word}+/*" for word in ("spam", "pills", "casino", "porn", "warez")))
+
+
+def default_vocabulary() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,3 +40,48 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", _sha256(words).alias("kept_sha256"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by its URL; the longest site rule that fits decides."""
+    rules = [*sorted(SITES, key=lambda r: -len(r.name)), UNWANTED]
+    return judge_urls(_table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its number of tokens and digests of the ids and of the text decoded from them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    coded = decode_ids(encode_texts(docs, default_vocabulary()).select("doc_id", "ids"), default_vocabulary())
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
+                        _sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the secrets of each kind, where they stand, and a digest of those found by pattern."""
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_secrets(_table(spark, folder, "documents")).select(
+        "doc_id", number("assign"), number("access"), number("hex"),
+        _sha256(joined(F.filter("secrets", lambda s: s.kind != "model"))).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"))
+
+
+def documents_by_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that importance resampling selects, with their log weight."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return select_by_importance(docs, _table(spark, folder, "labels")).drop("text")
+
+
+def licenses_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the licenses that it names or quotes."""
+    return find_licenses(_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in training sequences of several lengths."""
+    return pack_documents(count_tokens(_table(spark, folder, "documents"), default_vocabulary()))

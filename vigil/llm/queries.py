@@ -11,6 +11,8 @@ from vigil.llm.bpe import decode_ids, encode_texts
 from vigil.llm.credentials import find_secrets
 from vigil.llm.importance import select_by_importance
 from vigil.llm.licenses import find_licenses
+from vigil.llm.near_vectors import near_duplicate_vectors
+from vigil.llm.nearest import nearest_neighbours
 from vigil.llm.packing import count_tokens, pack_documents
 from vigil.llm.passages import remove_repeated_passages
 from vigil.llm.urls import Rule, judge_urls, site_rule
@@ -85,3 +87,14 @@ def licenses_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document lies in training sequences of several lengths."""
     return pack_documents(count_tokens(_table(spark, folder, "documents"), default_vocabulary()))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, its links to nearly equal vectors with its label, and the group they form."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))

@@ -11,6 +11,7 @@ from vigil.llm.bpe import decode_ids, encode_texts
 from vigil.llm.credentials import find_secrets
 from vigil.llm.importance import select_by_importance
 from vigil.llm.licenses import find_licenses
+from vigil.llm.near_texts import near_duplicate_texts
 from vigil.llm.near_vectors import near_duplicate_vectors
 from vigil.llm.nearest import nearest_neighbours
 from vigil.llm.packing import count_tokens, pack_documents
@@ -98,3 +99,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Per vector, its links to nearly equal vectors with its label, and the group they form."""
     return near_duplicate_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the group of those that share nine tenths of their three-word shingles, link by link."""
+    return near_duplicate_texts(_table(spark, folder, "documents").select("doc_id", "text"), size=3, percent=90)

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folder, DuckDB over raw tables."""
+"""Shared fixtures: one local Spark session and the folders of test tables."""
 
 from __future__ import annotations
 
@@ -6,14 +6,7 @@ import os
 
 import pytest
 from pyspark.sql import SparkSession
-
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1; given by TEST_DATA_DIR."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
+from raw_tables import data_root
 
 
 @pytest.fixture(scope="session")
@@ -46,15 +39,3 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
-
-
-RAW_TABLES = ("airports", "planes", "flights", "retail", "communities", "census")
-
-
-def duckdb_over(base_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for t in RAW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
-    return con

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from raw_tables import data_root
 from vigil.plans.census import jobs as census
 from vigil.plans.communities import jobs as communities
 

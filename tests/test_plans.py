@@ -42,3 +42,14 @@ def test_no_cartesian_products(spark, sf0001):
 def test_dimensions_are_broadcast_after_size_check(spark, sf0001):
     plan = _plan(aviation.star_of(spark, sf0001))
     assert plan.count("BroadcastHashJoin") >= 3
+
+
+def test_reports_do_not_shuffle_flights_for_route_means(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        season = _plan(aviation.flights_by_season(spark, sf0001))
+        assert season.count("flights.parquet") == 1 and "air_time" not in season
+        for report in (aviation.mean_air_time_by_route, aviation.mean_engines_by_haul, aviation.mean_delay_by_regions):
+            assert "SortMergeJoin" not in _plan(report(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

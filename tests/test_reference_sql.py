@@ -12,7 +12,7 @@ import os
 
 import pytest
 
-from conftest import data_root, duckdb_over
+from raw_tables import data_root, duckdb_over
 from vigil.plans.aviation import jobs as aviation
 from vigil.plans.census import jobs as census
 from vigil.plans.communities import jobs as communities

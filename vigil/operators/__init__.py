@@ -1,21 +1,15 @@
 """Generic DataFrame operators: columns, quality reports, joins, aggregates and rankings."""
 
 from vigil.operators.analytics import (
-    approx_distinct_count,
     approx_quantiles,
     ceil_mean,
     correlate,
-    distinct_count,
-    distinct_values,
     exact_lower_median,
-    grouped_measure,
     pearson,
     ranking_order,
     rounded_mean,
     share_of_total,
-    sort_rows,
     summary_statistics,
-    table_shape,
     top_k,
     top_per_group,
     union_all,
@@ -23,14 +17,9 @@ from vigil.operators.analytics import (
     value_counts,
 )
 from vigil.operators.columns import (
-    cast_columns,
-    filter_rows,
-    flag_missing,
     prefix_columns,
-    project_columns,
     sentinel_to_null,
     trim_strings,
-    upper_strings,
 )
 from vigil.operators.enrich import argmax_column
 from vigil.operators.joins import attach_group_stat, left_join_dimension, size_checked_broadcast
@@ -45,13 +34,13 @@ from vigil.operators.quality import (
 )
 
 __all__ = [
-    "add_flags", "approx_distinct_count", "approx_quantiles", "argmax_column",
-    "attach_group_stat", "cast_columns", "ceil_mean", "code_counts", "correlate",
-    "custom_flag", "distinct_count", "distinct_values", "exact_lower_median", "filter_rows",
-    "flag_families", "flag_missing", "flag_value_pairs", "grouped_measure",
-    "left_join_dimension", "pearson", "prefix_columns", "project_columns", "quality_matrix",
+    "add_flags", "approx_quantiles", "argmax_column",
+    "attach_group_stat", "ceil_mean", "code_counts", "correlate",
+    "custom_flag", "exact_lower_median",
+    "flag_families", "flag_value_pairs",
+    "left_join_dimension", "pearson", "prefix_columns", "quality_matrix",
     "ranking_order", "rounded_mean", "sentinel_to_null", "share_of_total",
-    "size_checked_broadcast", "sort_rows", "summary_statistics", "table_shape", "top_flags",
+    "size_checked_broadcast", "summary_statistics", "top_flags",
     "top_k", "top_per_group", "trim_strings", "union_all", "unpivot_measures",
-    "upper_strings", "value_counts",
+    "value_counts",
 ]

@@ -16,47 +16,11 @@ from pyspark.sql import functions as F
 from vigil.functions.numeric import ceil_ratio, round_half_up_ratio
 
 
-def _cols(names: Iterable[str | Column]) -> list[Column]:
-    return [F.col(n) if isinstance(n, str) else n for n in names]
-
-
 def value_counts(df: DataFrame, cols: Sequence[str], name: str = "n") -> DataFrame:
     """Rows per value combination, NULL included."""
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
 
 
-def distinct_values(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    return (df.select(*cols) if cols else df).distinct()
-
-
-def table_shape(df: DataFrame) -> DataFrame:
-    """One row: number of rows and number of columns."""
-    return df.agg(F.count(F.lit(1)).alias("n_rows")).withColumn(
-        "n_columns", F.lit(len(df.columns)).cast("int"))
-
-
-def grouped_measure(df: DataFrame, keys: Sequence[str | Column], measures: Sequence[Column],
-                    where: Column | None = None) -> DataFrame:
-    """Aggregate ``measures`` per ``keys`` (whole table when empty), after ``where``."""
-    if where is not None:
-        df = df.where(where)
-    if keys:
-        return df.groupBy(*_cols(keys)).agg(*measures)
-    return df.agg(*measures)
-
-
-def distinct_count(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
-                   name: str = "n_distinct") -> DataFrame:
-    """Exact number of distinct non-NULL values of ``cols`` per ``keys``."""
-    return df.groupBy(*keys).agg(F.count_distinct(*[F.col(c) for c in cols]).alias(name))
-
-
-def approx_distinct_count(df: DataFrame, keys: Sequence[str], col: str, rsd: float = 0.01,
-                          name: str = "n_distinct") -> DataFrame:
-    """HyperLogLog++ distinct count per group; mergeable, so hot keys combine map-side."""
-    return df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias(name))
-
-
 def approx_quantiles(df: DataFrame, keys: Sequence[str], col: str,
                      probabilities: Sequence[float], names: Sequence[str],
                      accuracy: int = 10_000) -> DataFrame:
@@ -82,10 +46,6 @@ def rounded_mean(col: str | Column, name: str, digits: int = 2) -> Column:
     return round_half_up_ratio(F.sum(c), F.count(c), digits).alias(name)
 
 
-def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    return df.orderBy(*order)
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:
     """First ``k`` rows of a total order (all rows when ``k`` is None)."""
     out = df.orderBy(*order)
@@ -203,7 +163,3 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d)
     return out
-
-
-def literal_rows(spark, rows: Sequence[Mapping], schema) -> DataFrame:
-    return spark.createDataFrame([tuple(r.values()) for r in rows], schema)

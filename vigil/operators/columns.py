@@ -13,40 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-def project_columns(df: DataFrame, keep: Iterable[str] | None = None,
-                    rename: Mapping[str, str] | None = None) -> DataFrame:
-    """Select and reorder ``keep`` (all columns when None), renaming per ``rename``."""
-    rename = dict(rename or {})
-    names = list(keep) if keep is not None else df.columns
-    return df.select(*[F.col(n).alias(rename.get(n, n)) for n in names])
-
-
 def prefix_columns(df: DataFrame, prefix: str) -> DataFrame:
     """Prefix every column, so one table can join in several roles."""
     return df.select(*[F.col(n).alias(prefix + n) for n in df.columns])
 
 
-def filter_rows(df: DataFrame, condition: Column) -> DataFrame:
-    return df.where(condition)
-
-
-def flag_missing(df: DataFrame, cols: Iterable[str], tokens: tuple[str, ...] = (),
-                 suffix: str = "_missing") -> DataFrame:
-    """Add one boolean per column: NULL, empty or one of ``tokens``."""
-    adds = {}
-    for c in cols:
-        v = F.col(c)
-        adds[c + suffix] = v.isNull() | v.cast("string").isin("", *tokens)
-    return df.withColumns(adds)
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Retype columns with ``try_cast``: text that does not parse becomes NULL."""
-    return df.select(*[
-        (F.col(n).try_cast(types[n]).alias(n) if n in types else F.col(n)) for n in df.columns
-    ])
-
-
 def _string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
@@ -59,12 +30,6 @@ def trim_strings(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
                        for n in df.columns])
 
 
-def upper_strings(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    targets = set(cols)
-    return df.select(*[(F.upper(F.col(n)).alias(n) if n in targets else F.col(n))
-                       for n in df.columns])
-
-
 def sentinel_to_null(df: DataFrame, tokens: tuple[str, ...] = ("?",),
                      cols: Iterable[str] | None = None) -> DataFrame:
     """Turn cells equal to a missing-value token into NULL."""

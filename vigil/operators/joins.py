@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.sources.stage import shared_dir
+
 # Rows a dimension may have and still be copied to every task. Wide cleaned
 # airport or plane rows are well under 1 KB, so this keeps a broadcast under
 # roughly 200 MB.
@@ -41,14 +43,12 @@ def attach_group_stat(df: DataFrame, keys: Sequence[str], stats: Sequence[Column
     """Join ``df`` to its own per-group aggregates on ``keys``.
 
     Grouping uses partial (map-side) aggregation, so a hot key never lands
-    whole in one task. The aggregate is not broadcast by hand: counting it
-    first would compute it twice. Adaptive execution measures the
-    aggregate's shuffle output and turns the join into a broadcast join only
-    when that measured size is small; otherwise it stays a sort-merge join
-    with skewed fact partitions split. With ``null_safe`` a NULL key matches
+    whole in one task. The aggregate is saved, so it is computed once, and
+    broadcast if it has few rows; the table itself is then not shuffled. With ``null_safe`` a NULL key matches
     the NULL group.
     """
-    agg = df.groupBy(*keys).agg(*stats)
+    shared_dir(df.sparkSession)
+    agg = df.groupBy(*keys).agg(*stats).checkpoint()
     renamed = agg.select(*[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)],
                          *[F.col(c) for c in agg.columns if c not in keys])
     cond = None
@@ -56,5 +56,5 @@ def attach_group_stat(df: DataFrame, keys: Sequence[str], stats: Sequence[Column
         left, right = F.col(k), F.col(f"__key_{i}")
         test = left.eqNullSafe(right) if null_safe else (left == right)
         cond = test if cond is None else (cond & test)
-    joined = df.join(renamed, cond, "left")
+    joined = df.join(size_checked_broadcast(renamed), cond, "left")
     return joined.drop(*[f"__key_{i}" for i in range(len(keys))])

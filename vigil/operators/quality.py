@@ -1,9 +1,9 @@
 """Quality flags and the reports built on them.
 
 Flags are added in one projection per table. Reports over flags avoid
-exploding rows across the shuffle: the quality matrix and the code counts
-stack each row into (flag, code) pairs inside the scan stage and count them
-with a partial aggregate, so only small per-code counts cross the network.
+exploding rows across the shuffle: the code counts stack each row into
+(flag, code) pairs inside the scan stage and count them with a partial
+aggregate, so only small per-code counts cross the network.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.rules import Flag, first_failing
+from vigil.operators.analytics import value_counts
 
 FAMILIES = ("M", "F", "I", "S", "T")
 
@@ -57,19 +58,18 @@ def flag_families(df: DataFrame, marker: str = "qa_") -> DataFrame:
 def quality_matrix(df: DataFrame, flags: Sequence[str] | None = None) -> DataFrame:
     """Per flag: rows whose code starts M, F, I, S, T; NULL rows; any other code.
 
-    One scan: each row is stacked into (flag, family) pairs inside the scan
-    stage and counted by a partial aggregate, so only a few (flag, family)
-    counts per task cross the shuffle. The small result is then turned into
-    one row per flag.
+    Most rows fail few rules, so the combinations of code families are far
+    fewer than the rows. They are counted first, and only the counts are
+    spread over the flags.
     """
     flags = list(flags) if flags is not None else flag_columns(df)
-    pairs = F.array(*[F.struct(F.lit(f).alias("flag"), flag_family(F.col(f)).alias("family"))
-                      for f in flags])
-    long = df.select(F.inline(pairs))
+    combinations = value_counts(flag_families(df.select(*flags)), flags, "rows")
+    pairs = F.array(*[F.struct(F.lit(f).alias("flag"), F.col(f).alias("family")) for f in flags])
+    long = combinations.select("rows", F.inline(pairs))
     family = F.col("family")
     fam_key = (F.when(family.isNull(), F.lit("null"))
                .when(family.isin(*FAMILIES), F.lower(family)).otherwise(F.lit("other")))
-    counts = long.groupBy("flag", fam_key.alias("fam")).agg(F.count(F.lit(1)).alias("n"))
+    counts = long.groupBy("flag", fam_key.alias("fam")).agg(F.sum("rows").alias("n"))
     names = [fam.lower() for fam in FAMILIES] + ["null", "other"]
     wide = counts.groupBy("flag").agg(*[
         F.coalesce(F.sum(F.when(F.col("fam") == nm, F.col("n"))), F.lit(0)).cast("bigint").alias(f"n_{nm}")
@@ -102,7 +102,7 @@ def code_counts(df: DataFrame, table_name: str, flags: Sequence[str] | None = No
     """Rows per (flag, code), NULL being its own code."""
     flags = list(flags) if flags is not None else flag_columns(df)
     long = _stack_flags(df.select(*flags), [(f, None) for f in flags], table_name, False)
-    return long.groupBy("table_name", "flag", "code").agg(F.count(F.lit(1)).alias("n"))
+    return value_counts(long, ["table_name", "flag", "code"])
 
 
 def single_column_flags(df: DataFrame, marker: str = "qa_") -> list[tuple[str, str]]:
@@ -116,5 +116,4 @@ def flag_value_pairs(df: DataFrame, table_name: str) -> DataFrame:
     pairs = single_column_flags(df)
     cols = sorted({c for p in pairs for c in p})
     long = _stack_flags(df.select(*cols), pairs, table_name, True)
-    return (long.where(F.col("code").isNotNull())
-            .groupBy("table_name", "flag", "code", "value").agg(F.count(F.lit(1)).alias("n")))
+    return value_counts(long.where(F.col("code").isNotNull()), ["table_name", "flag", "code", "value"])

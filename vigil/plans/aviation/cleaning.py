@@ -107,7 +107,7 @@ def clean_airports(airports: DataFrame) -> DataFrame:
 
 def _ceil_seats_speed(seats: Column) -> Column:
     """ceil(25 * seats / 9): the cruise speed guessed from the seat count."""
-    return ceil_ratio(seats * 25, F.lit(9)).cast("int")
+    return ceil_ratio(seats.cast("bigint") * 25, F.lit(9)).try_cast("int")
 
 
 def clean_planes(planes: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def clean_planes(planes: DataFrame) -> DataFrame:
     )
     return out.select(
         "tailnum", "year", "type", "manufacturer", "model", "engines", "seats", "speed",
-        "engine", "tailchar", (F.lit(AGE_AS_OF) - F.col("year")).alias("age"), "engine_type",
+        "engine", "tailchar", F.try_subtract(F.lit(AGE_AS_OF), F.col("year")).alias("age"), "engine_type",
     )
 
 
@@ -182,8 +182,16 @@ def season_of(ts: Column) -> Column:
     return expr.otherwise(F.lit("WINTER"))
 
 
-def clean_flights(flights: DataFrame) -> DataFrame:
-    """Typed, repaired and classified flights; the five schedule parts are dropped."""
+# Columns that need the mean air time of each route.
+AIR_TIME_COLUMNS = ("arr_time", "air_time", "air_time_expected", "haul_duration")
+
+
+def clean_flights(flights: DataFrame, air_time: bool = True) -> DataFrame:
+    """Typed, repaired and classified flights; the five schedule parts are dropped.
+
+    Without ``air_time`` the columns in ``AIR_TIME_COLUMNS`` are left out, and
+    the table is read only once.
+    """
     hour = F.coalesce(to_int("hour"), F.lit(0))
     typed = flights.select(
         to_int("year").alias("year"), to_int("month").alias("month"), to_int("day").alias("day"),
@@ -203,32 +211,36 @@ def clean_flights(flights: DataFrame) -> DataFrame:
         "dep_time",
         F.when(is_blank("dep_time"), F.date_format("dep_datetime", "HHmm")).otherwise(F.col("dep_time")),
     )
+    delay = F.col("dep_delay")
+    category = (F.when(delay < 0, "ANTECIPATED").when(delay == 0, "INTIME")
+                .when(delay < 60, "MINOR").otherwise("MAJOR")).alias("dep_delay_category")
+    season = season_of(F.col("dep_datetime")).alias("dep_season")
+    projected = floor_div(F.col("distance").cast("bigint") + 200, 10).cast("int")
+    if not air_time:
+        return stamped.select(
+            "dep_time", "dep_delay", "arr_delay", "carrier", "tailnum", "flight", "origin", "dest", "distance",
+            "dep_datetime", projected.alias("air_time_projected"), season, category)
     # Mean known air time per route, NULL origin or destination being a key of its own.
     routed = attach_group_stat(
         stamped, ["origin", "dest"],
         [ceil_ratio(F.sum("air_time"), F.count("air_time")).alias("air_time_expected")],
         null_safe=True)
-    projected = floor_div(F.col("distance") + 200, 10).cast("int")
-    air_time = F.coalesce(
+    known_or_guessed = F.coalesce(
         F.col("air_time"),
         F.greatest(projected.cast("bigint"), F.col("air_time_expected")).cast("int"))
     filled = routed.select(
         *[c for c in stamped.columns if c != "air_time"],
-        air_time.alias("air_time"), projected.alias("air_time_projected"),
+        known_or_guessed.alias("air_time"), projected.alias("air_time_projected"),
         F.col("air_time_expected"),
     )
-    arrival = minutes_to_clock(clock_minutes("dep_time") + F.col("air_time"))
-    delay = F.col("dep_delay")
-    category = (F.when(delay < 0, "ANTECIPATED").when(delay == 0, "INTIME")
-                .when(delay < 60, "MINOR").otherwise("MAJOR"))
+    arrival = minutes_to_clock(clock_minutes("dep_time") + F.col("air_time").cast("bigint"))
     return filled.select(
         "dep_time", "dep_delay",
         F.when(is_blank("arr_time"), arrival).otherwise(F.col("arr_time")).alias("arr_time"),
         "arr_delay", "carrier", "tailnum", "flight", "origin", "dest", "air_time", "distance",
         "dep_datetime", "air_time_projected", "air_time_expected",
         bucket("air_time", HAUL_CLASSES).alias("haul_duration"),
-        season_of(F.col("dep_datetime")).alias("dep_season"),
-        category.alias("dep_delay_category"),
+        season, category,
     )
 
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.text import to_int
-from vigil.operators.analytics import approx_quantiles
+from vigil.operators.analytics import approx_quantiles, union_all
 from vigil.operators.quality import code_counts, quality_matrix, top_flags
 from vigil.operators.quality import flag_value_pairs as failing_values
 from vigil.plans.aviation import reports
@@ -47,19 +48,31 @@ def flagged_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataF
             flag_flights(load_raw(spark, base_dir, "flights", spread=True)))
 
 
-def cleaned_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (clean_airports(load_raw(spark, base_dir, "airports")),
-            clean_planes(load_raw(spark, base_dir, "planes")),
-            clean_flights(load_raw(spark, base_dir, "flights", spread=True)))
+# Session settings that name a saved wide table or quality matrix for the reports to start from.
+SAVED_STAR, SAVED_MATRIX = "vigil.flight.star", "vigil.quality.matrix"
 
 
-def star_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The wide table, computed lazily from the raw tables."""
-    airports, planes, flights = cleaned_tables(spark, base_dir)
-    return _star(flights, airports, planes)
+def star_of(spark: SparkSession, base_dir: str, air_time: bool = False) -> DataFrame:
+    """The wide table: the one that ``vigil.flight.star`` names, else computed from the raw tables.
+
+    Columns that need each route's mean air time are there only with ``air_time``.
+    """
+    saved = spark.conf.get(SAVED_STAR, None)
+    if saved:
+        return spark.read.parquet(saved)
+    return _star(clean_flights(load_raw(spark, base_dir, "flights", spread=True), air_time),
+                 clean_airports(load_raw(spark, base_dir, "airports")), clean_planes(load_raw(spark, base_dir, "planes")))
 
 
 def matrix_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quality matrix: the one that ``vigil.quality.matrix`` names, else computed from the raw tables."""
+    saved = spark.conf.get(SAVED_MATRIX, None)
+    if saved:
+        return spark.read.parquet(saved)
+    return _matrix(spark, base_dir)
+
+
+def _matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     airports, planes, flights = flagged_tables(spark, base_dir)
     return quality_matrix(quality_star(flights, airports, planes))
 
@@ -87,22 +100,19 @@ def flight_quality_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_code_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per (table, flag, code) over the three flagged tables."""
     airports, planes, flights = flagged_tables(spark, base_dir)
-    return (code_counts(airports, "airports")
-            .unionByName(code_counts(planes, "planes"))
-            .unionByName(code_counts(flights, "flights")))
+    return union_all(code_counts(airports, "airports"), code_counts(planes, "planes"), code_counts(flights, "flights"))
 
 
 def flag_value_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per failed single-column rule, the raw values that failed it and how often."""
     airports, planes, flights = flagged_tables(spark, base_dir)
-    return (failing_values(airports, "airports")
-            .unionByName(failing_values(planes, "planes"))
-            .unionByName(failing_values(flights, "flights")))
+    return union_all(failing_values(airports, "airports"), failing_values(planes, "planes"),
+                     failing_values(flights, "flights"))
 
 
 def aviation_quality_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per flag of the flight-airport-plane join, counts of each code family; saved."""
-    return save_and_reload(spark, matrix_of(spark, base_dir),
+    return save_and_reload(spark, _matrix(spark, base_dir),
                            dataset_stage(spark, base_dir, "quality_matrix"))
 
 
@@ -141,8 +151,9 @@ def flight_departure_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flight_star(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build and save the wide table of cleaned flights with origin, destination and plane."""
-    return save_and_reload(spark, star_of(spark, base_dir),
-                           dataset_stage(spark, base_dir, "flight_star"))
+    wide = _star(clean_flights(load_raw(spark, base_dir, "flights", spread=True)),
+                 clean_airports(load_raw(spark, base_dir, "airports")), clean_planes(load_raw(spark, base_dir, "planes")))
+    return save_and_reload(spark, wide, dataset_stage(spark, base_dir, "flight_star"))
 
 
 # ---------------------------------------------------------------- distribution jobs
@@ -197,23 +208,23 @@ def total_delay_by_year_region(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mean_air_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.mean_air_time(star_of(spark, base_dir))
+    return reports.mean_air_time(star_of(spark, base_dir, air_time=True))
 
 
 def mean_air_time_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.mean_air_time_by_region(star_of(spark, base_dir))
+    return reports.mean_air_time_by_region(star_of(spark, base_dir, air_time=True))
 
 
 def mean_air_time_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.mean_air_time_by_route(star_of(spark, base_dir))
+    return reports.mean_air_time_by_route(star_of(spark, base_dir, air_time=True))
 
 
 def total_air_time_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.total_air_time_by_year(star_of(spark, base_dir))
+    return reports.total_air_time_by_year(star_of(spark, base_dir, air_time=True))
 
 
 def total_air_time_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.total_air_time_by_region(star_of(spark, base_dir))
+    return reports.total_air_time_by_region(star_of(spark, base_dir, air_time=True))
 
 
 def mean_distance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -269,7 +280,7 @@ def top_model_destinations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mean_engines_by_haul(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.mean_engines_by_haul(star_of(spark, base_dir))
+    return reports.mean_engines_by_haul(star_of(spark, base_dir, air_time=True))
 
 
 def flights_by_season(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -288,6 +299,60 @@ def top_delay_category_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.top_delay_category_routes(star_of(spark, base_dir))
 
 
+def flight_delay_by_carrier_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Punctuality per carrier and month, from the wide table that :func:`flight_star` saved."""
+    return reports.delay_by_carrier_month(_saved(spark, base_dir, "flight_star", flight_star))
+
+
+# ---------------------------------------------------------------- keys and identity
+
+# Flags that say whether a row can be identified, in the order in which reasons are listed.
+IDENTIFYING_FLAGS = {"airports": ("qa_faa",), "planes": ("qa_tailnum",), "flights": ("qa_year_month_day", "qa_origin_dest")}
+
+
+def _saved(spark: SparkSession, base_dir: str, name: str, build) -> DataFrame:
+    """The saved table ``name`` of this folder; ``build`` makes and saves it where there is none yet."""
+    try:
+        return spark.read.parquet(dataset_stage(spark, base_dir, name))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return build(spark, base_dir)
+
+
+def aviation_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Split each flagged table into rows that can be identified and rows that cannot; save both, return the latter."""
+    rejected = []
+    for table, build in (("airports", airport_quality_flags), ("planes", plane_quality_flags),
+                         ("flights", flight_quality_flags)):
+        df = _saved(spark, base_dir, f"{table}_flagged", build)
+        reasons = F.filter(F.array(*[F.concat(F.lit(f"{f}:"), F.col(f)) for f in IDENTIFYING_FLAGS[table]]),
+                           lambda r: r.isNotNull())
+        save_and_reload(spark, df.where(F.size(reasons) == 0), dataset_stage(spark, base_dir, f"{table}_accepted"))
+        raw = [F.col(c) for c in df.columns if not c.startswith("qa_")]
+        rejected.append(save_and_reload(
+            spark, df.where(F.size(reasons) > 0).select(F.lit(table).alias("table_name"), reasons.alias("reasons"),
+                                                        F.array(*raw).alias("record")),
+            dataset_stage(spark, base_dir, f"{table}_rejected")))
+    return union_all(*rejected)
+
+
+def aviation_key_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys in flights that do not match exactly one airport or plane, with how often they are used and listed."""
+    flights = load_raw(spark, base_dir, "flights", spread=True)
+    found = []
+    for column, table, key in (("origin", "airports", "faa"), ("dest", "airports", "faa"), ("tailnum", "planes", "tailnum")):
+        listed = load_raw(spark, base_dir, table)
+        listed = listed.groupBy(F.col(key).alias("listed_key")).agg(
+            F.count("*").alias("n_matches"), F.count_distinct(F.struct(*listed.columns)).alias("n_versions"))
+        used = flights.groupBy(F.col(column).alias("key_value")).agg(F.count("*").alias("n_flights"))
+        matches = F.coalesce("n_matches", F.lit(0).cast("bigint"))
+        found.append(used.join(listed, F.col("key_value") == F.col("listed_key"), "left").where(matches != 1).select(
+            F.lit(column).alias("relation"), "key_value", "n_flights", matches.alias("n_matches"),
+            F.coalesce("n_versions", F.lit(0).cast("bigint")).alias("n_versions")))
+    return union_all(*found)
+
+
 # ---------------------------------------------------------------- end to end
 
 def aviation_batch_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -319,9 +384,5 @@ def aviation_batch_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     for name, report in reports.FLIGHT_REPORTS.items():
         out[f"report_{name}"] = save_and_reload(
             spark, report(star), dataset_stage(spark, base_dir, "reports", name))
-    summary = None
-    for name, df in out.items():
-        part = df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("table_name"), F.col("n_rows"))
-        summary = part if summary is None else summary.unionByName(part)
-    return summary
+    return union_all(*[df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
+                       for name, df in out.items()])

@@ -227,6 +227,20 @@ def top_delay_category_routes(star: DataFrame, k: int = 5) -> DataFrame:
     return top_k(counts, ranking_order("n_flights", ["dep_delay_category", "dest", "origin"]), k)
 
 
+def delay_by_carrier_month(star: DataFrame) -> DataFrame:
+    """Punctual share and mean lateness per carrier and calendar month, at both ends of the flight."""
+    def punctual(delay: str) -> Column:
+        return F.avg(F.when(F.col(delay) <= 0, 1.0).otherwise(0.0))
+
+    def lateness(delay: str) -> Column:
+        return F.avg(F.when(F.col(delay) > 0, F.col(delay)))
+
+    return star.groupBy(F.col("flights_carrier").alias("carrier"), F.month("flights_dep_datetime").alias("month")).agg(
+        F.count("*").alias("n_flights"),
+        punctual("flights_dep_delay").alias("dep_on_time_share"), lateness("flights_dep_delay").alias("mean_dep_delay"),
+        punctual("flights_arr_delay").alias("arr_on_time_share"), lateness("flights_arr_delay").alias("mean_arr_delay"))
+
+
 FLIGHT_REPORTS = {
     "airports_per_region": airports_per_region,
     "largest_altitude_drop": largest_altitude_drop,

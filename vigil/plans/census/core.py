@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.rules import Flag
 from vigil.operators.analytics import ceil_mean, share_of_total
 from vigil.operators.columns import trim_strings
-from vigil.operators.joins import size_checked_broadcast
 from vigil.operators.quality import add_flags
-from vigil.sources.stage import shared_dir
 
 # The eight work classes a person may report.
 WORK_CLASSES = ("Federal-gov", "Local-gov", "Never-worked", "Private", "Self-emp-inc",
@@ -116,61 +114,56 @@ def income_classifier(prepared: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- weight raking
-
-# Age bands (inclusive lower and upper ages) used as a raking margin.
-AGE_BANDS = (("0-15", 0, 15), ("16-24", 16, 24), ("25-34", 25, 34), ("35-44", 35, 44),
-             ("45-54", 45, 54), ("55-64", 55, 64), ("65+", 65, None))
-
-
-def age_band(age: Column) -> Column:
-    expr = None
-    for label, low, high in AGE_BANDS:
-        test = age >= low if high is None else age.between(low, high)
-        expr = F.when(test, F.lit(label)) if expr is None else expr.when(test, F.lit(label))
-    return expr
-
-
-def rake_weights(spark: SparkSession, sample: DataFrame, weight: str,
-                 margins: Sequence[tuple[str, DataFrame]], iterations: int = 6,
-                 checkpoint: bool = True) -> DataFrame:
-    """Iterative proportional fitting of ``weight`` so weighted totals match each margin.
-
-    ``margins`` are (column, targets) pairs; ``targets`` holds one row per
-    value of ``column`` with its population total in ``target``. Raking only
-    needs weighted totals per cell (one combination of margin values), so
-    the sample is aggregated to cells once, the factors are fitted on that
-    small table, and the final factor per cell is joined back to every row.
-    Each pass computes a margin's current totals with a window over the
-    cells, so the plan grows by one step per margin rather than doubling.
-    Values without a target keep factor 1.
+# ---------------------------------------------------------------- survey weights
+
+CHARACTERISTICS = ("workclass", "education", "marital_status", "occupation", "relationship", "race", "sex",
+                   "native_country")
+
+
+def weighted_tallies(prepared: DataFrame) -> DataFrame:
+    """Rows, weighted population, its share, and the weighted share of high earners, per characteristic and value."""
+    weight = F.col("fnlwgt").cast("bigint")
+    high = F.rtrim(F.regexp_replace("income", r"\.$", "")) == HIGH_INCOME
+    long = prepared.select(weight.alias("weight"), high.alias("high"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("characteristic"), F.col(c).alias("value")) for c in CHARACTERISTICS])))
+    tallies = long.groupBy("characteristic", "value").agg(
+        F.count("*").alias("n_rows"), F.sum("weight").alias("population"),
+        F.try_divide(F.sum(F.when(F.col("high"), F.col("weight")).when(~F.col("high"), 0)),
+                     F.sum(F.when(F.col("high").isNotNull(), F.col("weight")))).alias("high_earner_share"))
+    total = F.sum("population").over(Window.partitionBy("characteristic"))
+    return tallies.select("characteristic", "value", "n_rows", "population",
+                          F.try_divide("population", total).alias("share"), "high_earner_share")
+
+def rake_weights(people: DataFrame, weight: str, margins: Mapping[str, Mapping[str, float]],
+                 tolerance: float = 1e-9, most_passes: int = 1000) -> DataFrame:
+    """``people`` with ``raked_weight``, whose totals match every margin.
+
+    ``margins`` gives, per column, the population of each of its values. Each
+    pass scales the weights to one margin after the other, until all hold.
+    Only the weighted totals per combination of listed values are gathered for
+    this, so what reaches the driver is bounded by the margins, not by the
+    people. Someone with an unlisted value or without a weight cannot be placed
+    and has a NULL raked weight. Margins that differ in total cannot all be
+    met; the last one then is.
     """
-    shared_dir(spark)  # checkpoints of the small cell table go to the shared folder
-    keys = [c for c, _ in margins]
-    cells = sample.groupBy(*keys).agg(F.sum(F.col(weight).cast("double")).alias("__w"))
-    cells = cells.withColumn("__factor", F.lit(1.0))
-    if checkpoint:
-        cells = cells.checkpoint(eager=True)
-    fixed = []
-    for column, targets in margins:
-        t = targets.select(F.col(column).alias("__value"), F.col("target").cast("double").alias("__target"))
-        if checkpoint:
-            t = t.checkpoint(eager=True)
-        fixed.append((column, size_checked_broadcast(t)))
-    for done in range(1, iterations + 1):
-        for column, targets in fixed:
-            current = F.sum(F.col("__w") * F.col("__factor")).over(Window.partitionBy(column))
-            adjusted = (cells.withColumn("__cur", current)
-                        .join(targets, F.col(column).eqNullSafe(F.col("__value")), "left"))
-            ratio = F.coalesce(F.try_divide(F.col("__target"), F.col("__cur")), F.lit(1.0))
-            cells = adjusted.select(*keys, "__w", (F.col("__factor") * ratio).alias("__factor"))
-        if checkpoint and (done % 3 == 0 or done == iterations):
-            cells = cells.checkpoint(eager=True)
-    factors = cells.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], "__factor")
-    cond = None
-    for i, k in enumerate(keys):
-        test = F.col(k).eqNullSafe(F.col(f"__k{i}"))
-        cond = test if cond is None else (cond & test)
-    joined = sample.join(factors, cond, "left")
-    return joined.select(*sample.columns,
-                         (F.col(weight) * F.coalesce(F.col("__factor"), F.lit(1.0))).alias("raked_weight"))
+    keys = list(margins)
+    placed = F.col(weight).isNotNull()
+    for k in keys:
+        placed &= F.coalesce(F.col(k).isin(list(margins[k])), F.lit(False))
+    cells = people.where(placed).groupBy(*keys).agg(F.sum(F.col(weight).cast("double"))).collect()
+    factor = {tuple(c[:-1]): 1.0 for c in cells}
+    for _ in range(most_passes):
+        worst = 0.0
+        for i, k in enumerate(keys):
+            now: dict[str, float] = {}
+            for *cell, total in cells:
+                now[cell[i]] = now.get(cell[i], 0.0) + total * factor[tuple(cell)]
+            scale = {v: margins[k][v] / n if n else 1.0 for v, n in now.items()}
+            worst = max([worst, *(abs(x - 1) for x in scale.values())])
+            factor = {cell: f * scale[cell[i]] for cell, f in factor.items()}
+        if worst < tolerance:
+            break
+    table = people.sparkSession.createDataFrame(
+        [(*cell, f) for cell, f in factor.items()], ", ".join(f"`{k}` string" for k in keys) + ", __factor double")
+    joined = people.join(F.broadcast(table), keys, "left")
+    return joined.select(*people.columns, (F.col(weight) * F.col("__factor")).alias("raked_weight"))

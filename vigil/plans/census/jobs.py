@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from vigil.plans.census import core
 from vigil.sources.files import load_raw
-from vigil.sources.stage import shared_dir
 
 
 def _prepared(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,27 +42,22 @@ def census_income_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def census_weight_raking(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Re-weight the complete records so they again match the whole file's margins.
+    """Every person with a weight that matches the population by age band, sex and race.
 
-    Records with an unknown or invalid age, sex or race cannot be placed in
-    every margin. Dropping them shifts the weighted totals, so the remaining
-    records are raked (six passes) back to the whole file's weighted totals
-    by age band, by sex and by race, each computed over the records where
-    that value is known.
+    The totals come from ``population_controls``. People whose age, sex or race
+    is unknown or not in these totals keep their row and have no raked weight.
     """
-    shared_dir(spark)
-    people = core.repair_age(_prepared(spark, base_dir)).withColumn(
-        "age_band", core.age_band(F.col("age")))
-    w = F.col("fnlwgt").cast("double")
-    # One pass over the file: weighted totals per (age band, sex, race) cell, NULLs included.
-    # The cell table is small and bounded by the number of category combinations.
-    cells = (people.groupBy("age_band", "sex", "race").agg(F.sum(w).alias("__total"))
-             .checkpoint(eager=True))
-    margins = []
-    for column in ("age_band", "sex", "race"):
-        targets = (cells.where(F.col(column).isNotNull())
-                   .groupBy(column).agg(F.sum("__total").alias("target")))
-        margins.append((column, targets))
-    complete = people.where(F.col("age_band").isNotNull() & F.col("sex").isNotNull()
-                            & F.col("race").isNotNull() & F.col("fnlwgt").isNotNull())
-    return core.rake_weights(spark, complete, "fnlwgt", margins, iterations=6)
+    people = _prepared(spark, base_dir)
+    controls = load_raw(spark, base_dir, "population_controls").collect()
+    band = F.lit(None).cast("string")
+    for c in controls:
+        if c.margin == "age":
+            band = F.when(F.col("age").between(c.age_from, c.age_to), F.lit(c.category)).otherwise(band)
+    margins = {column: {c.category: c.population for c in controls if c.margin == margin}
+               for column, margin in (("age_band", "age"), ("sex", "sex"), ("race", "race"))}
+    return core.rake_weights(people.withColumn("age_band", band), "fnlwgt", margins)
+
+
+def census_weighted_tallies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated population and share of high earners for each value of each characteristic."""
+    return core.weighted_tallies(_prepared(spark, base_dir))

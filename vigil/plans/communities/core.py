@@ -97,3 +97,12 @@ def violent_crime_regression(prepared: DataFrame, train_folds: tuple[str, ...] =
     pred = F.least(F.greatest(F.col("__pred"), F.lit(0.0)), F.lit(1.0))
     return scored.select("communityname", "fold", F.col(TARGET).alias("actual"),
                          pred.alias("predicted"))
+
+
+def missing_profile(prepared: DataFrame) -> DataFrame:
+    """Rows and missing values of every measure in every state."""
+    measures = [c for c in prepared.columns if c not in COMMUNITY_IDS]
+    wide = prepared.groupBy("state").agg(F.count("*").alias("n_rows"), *[F.count(c).alias(c) for c in measures])
+    long = wide.select("state", "n_rows", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("measure"), (F.col("n_rows") - F.col(c)).alias("n_missing")) for c in measures])))
+    return long.select("measure", "state", "n_rows", "n_missing", (F.col("n_missing") / F.col("n_rows")).alias("missing_share"))

@@ -70,3 +70,7 @@ def communities_summary_statistics(spark: SparkSession, base_dir: str) -> DataFr
 
 def violent_crime_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     return core.violent_crime_regression(_prepared(spark, base_dir))
+
+
+def communities_missing_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return core.missing_profile(_prepared(spark, base_dir))

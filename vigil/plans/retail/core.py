@@ -20,7 +20,7 @@ from vigil.functions.text import (
     to_decimal,
     to_int,
 )
-from vigil.operators.analytics import ranking_order, top_k, top_per_group
+from vigil.operators.analytics import ranking_order, top_k, top_per_group, value_counts
 from vigil.operators.quality import add_flags
 
 # Stock codes of gift vouchers start with this text; the suffix varies per voucher value.
@@ -87,7 +87,7 @@ def clean_retail(retail: DataFrame) -> DataFrame:
         F.when(price < 0, F.lit(0).cast(PRICE_TYPE)).otherwise(price).cast(PRICE_TYPE).alias("UnitPrice"),
         "CustomerID", "Country",
     )
-    sale = F.ceil(F.col("UnitPrice") * F.abs(F.col("Quantity")).cast("decimal(10,0)")).cast("bigint")
+    sale = F.ceil(F.col("UnitPrice") * F.abs(F.col("Quantity").cast("decimal(10,0)"))).try_cast("bigint")
     return typed.withColumn("Sale", sale)
 
 
@@ -191,3 +191,54 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
     """Lines and total sales per (year, month) of the invoice date; NULL date its own group."""
     return sales.groupBy(F.year("InvoiceDate").alias("year"), F.month("InvoiceDate").alias("month")).agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum("Sale").cast("bigint").alias("sales"))
+
+
+# ---------------------------------------------------------------- customers and baskets
+
+def customer_recency(sales: DataFrame) -> DataFrame:
+    """Days since the last purchase, number of purchases and total sales of each known customer."""
+    latest = sales.agg(F.max("InvoiceDate")).scalar()
+    bought = sales.where(~F.col("InvoiceNo").startswith("C") & F.col("CustomerID").isNotNull())
+    return bought.groupBy("CustomerID").agg(
+        F.max("InvoiceDate").alias("last"), F.count_distinct("InvoiceNo").alias("n_purchases"),
+        F.sum("Sale").alias("total_sales"),
+    ).select("CustomerID", F.datediff(latest, F.col("last")).alias("days_since_last"), "n_purchases", "total_sales")
+
+
+def match_cancellations(sales: DataFrame) -> DataFrame:
+    """Each cancelled line with the latest earlier purchase of as many of the product by the same customer.
+
+    Repeated cancelled lines are matched once and then repeated again.
+    """
+    line = ["InvoiceNo", "StockCode", "CustomerID", "InvoiceDate", "Quantity"]
+    cancelled = value_counts(sales.where(F.col("InvoiceNo").startswith("C")), line, "repeats")
+    bought = sales.where(~F.col("InvoiceNo").startswith("C") & (F.col("Quantity") > 0)).select(
+        *[F.col(c).alias(f"bought_{c}") for c in line]).distinct()
+    fits = ((F.col("CustomerID") == F.col("bought_CustomerID")) & (F.col("StockCode") == F.col("bought_StockCode"))
+            & (F.col("bought_InvoiceDate") <= F.col("InvoiceDate"))
+            & (F.col("bought_Quantity") >= F.abs(F.col("Quantity").cast("bigint"))))
+    ago = F.timestamp_diff("SECOND", F.col("bought_InvoiceDate"), F.col("InvoiceDate"))
+    nearest = F.min(F.when(F.col("bought_InvoiceNo").isNotNull(), F.struct(
+        ago.alias("ago"), F.col("bought_InvoiceNo").alias("no"), F.col("bought_InvoiceDate").alias("date"))))
+    matched = cancelled.join(bought, fits, "left").groupBy(*line, "repeats").agg(nearest.alias("purchase"))
+    return matched.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("repeats")))).select(
+        *line, F.col("purchase.no").alias("purchase_no"), F.col("purchase.date").alias("purchase_date"))
+
+
+def bought_together(sales: DataFrame, percent: int = 2) -> DataFrame:
+    """Pairs of products that share at least ``percent`` of all baskets, with confidence and lift.
+
+    A pair cannot be more frequent than its products, so rare products leave
+    the baskets before pairs are formed.
+    """
+    lines = sales.where(~F.col("InvoiceNo").startswith("C") & F.col("StockCode").isNotNull() & (F.col("Quantity") > 0)).select(
+        "InvoiceNo", "StockCode").distinct()
+    total = lines.select("InvoiceNo").distinct().count()
+    frequent = value_counts(lines, ["StockCode"]).where(F.col("n") * 100 >= percent * total)
+    a = lines.join(frequent, "StockCode").select("InvoiceNo", F.col("StockCode").alias("code_a"), F.col("n").alias("n_a"))
+    b = a.toDF("InvoiceNo", "code_b", "n_b")
+    pairs = value_counts(a.join(b, "InvoiceNo").where("code_a < code_b"), ["code_a", "code_b", "n_a", "n_b"], "n_baskets")
+    return pairs.where(F.col("n_baskets") * 100 >= percent * total).select(
+        "code_a", "code_b", "n_baskets", (F.col("n_baskets") / F.col("n_a")).alias("confidence_ab"),
+        (F.col("n_baskets") / F.col("n_b")).alias("confidence_ba"),
+        (F.col("n_baskets") / F.col("n_a") / (F.col("n_b") / F.lit(total))).alias("lift"))

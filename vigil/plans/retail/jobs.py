@@ -74,3 +74,15 @@ def most_frequent_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gift_units_net(spark: SparkSession, base_dir: str) -> DataFrame:
     return core.gift_units_net(load_raw(spark, base_dir, "retail", spread=True))
+
+
+def retail_customer_recency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return core.customer_recency(_sales(spark, base_dir))
+
+
+def retail_cancellation_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    return core.match_cancellations(_sales(spark, base_dir))
+
+
+def retail_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return core.bought_together(_sales(spark, base_dir))

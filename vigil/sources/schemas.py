@@ -6,7 +6,7 @@ them over. Census carries its numbers as integers.
 
 from __future__ import annotations
 
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 
 def _text(*names: str) -> StructType:
@@ -53,6 +53,14 @@ CENSUS = StructType([
     StructField("income", StringType(), True),
 ])
 
+POPULATION_CONTROLS = StructType([
+    StructField("category", StringType(), True),
+    StructField("margin", StringType(), True),
+    StructField("age_from", IntegerType(), True),
+    StructField("age_to", IntegerType(), True),
+    StructField("population", LongType(), True),
+])
+
 RAW_SCHEMAS = {
     "airports": AIRPORTS,
     "planes": PLANES,
@@ -60,4 +68,5 @@ RAW_SCHEMAS = {
     "retail": RETAIL,
     "communities": COMMUNITIES,
     "census": CENSUS,
+    "population_controls": POPULATION_CONTROLS,
 }

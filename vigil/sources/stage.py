@@ -20,35 +20,36 @@ class StageDirMissing(RuntimeError):
     pass
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.
+def stage_root(spark: SparkSession) -> str:
+    """The configured shared folder itself, the same for every session with these settings.
 
-    Taken from the session (``SparkContext.getCheckpointDir`` or
-    ``spark.checkpoint.dir``). Only when the session names none, a
-    ``vigil-checkpoints`` folder inside the session's warehouse location
-    (``spark.sql.warehouse.dir``, which a cluster also keeps on shared
-    storage) is registered as the checkpoint folder.
+    It is ``spark.checkpoint.dir``, or else the folder given to
+    ``SparkContext.setCheckpointDir``. A session on one machine may name
+    neither; its tables then lie in its warehouse folder.
     """
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    if d:
+        return d
     d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
-            d = spark.sparkContext.getCheckpointDir() or d
-    if not d:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise StageDirMissing(
-                "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder on "
-                "shared storage; stage tables and stream state are kept there")
-        spark.sparkContext.setCheckpointDir(posixpath.join(warehouse, "vigil-checkpoints"))
-        d = spark.sparkContext.getCheckpointDir()
-    return d
+    if d:
+        return posixpath.dirname(d.rstrip("/"))  # Spark adds a random subfolder for each session
+    if not spark.sparkContext.master.startswith("local"):
+        raise StageDirMissing(
+            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder on "
+            "shared storage; stage tables and stream state are kept there")
+    return posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "vigil-checkpoints")
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The session's own checkpoint folder under :func:`stage_root`, made on first use."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(stage_root(spark))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def stage_path(spark: SparkSession, *parts: str) -> str:
-    """A path under ``<shared>/vigil``."""
-    return posixpath.join(shared_dir(spark), "vigil", *parts)
+    """Where a saved table lies, for this session and all later ones."""
+    return posixpath.join(stage_root(spark), "vigil", *parts)
 
 
 def save_and_reload(spark: SparkSession, df: DataFrame, path: str,

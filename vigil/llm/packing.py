@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.bpe import ship_vocabulary, shipped_codec
+from vigil.sources.stage import shared_dir
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 GROUP_ROWS = 4096
@@ -77,6 +78,8 @@ def pack_documents(counts: DataFrame, lengths: Sequence[int] = LENGTHS) -> DataF
     starts in its sequence. A document without tokens has one row with a NULL
     sequence.
     """
+    shared_dir(counts.sparkSession)
+    counts = counts.checkpoint()
     groups = max(LEAST_GROUPS, -(-counts.count() // GROUP_ROWS))
     most = max(lengths)
     kind = ("doc_id long, first_token long, n_tokens long, sequence_id long, sequence_length int, position long")

@@ -25,7 +25,7 @@ from vigil.llm.graphs import BATCH, build, unit, within
 from vigil.llm.nearest import matrix, usable
 from vigil.sources.stage import shared_dir
 
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 8192   # one search of a large graph costs less than searches of several small ones
 MOST_PIVOTS = 10_000
 OVERLAP = 0.2
 DEGREE, WIDTH, ALPHA = 24, 32, 1.2
@@ -141,25 +141,29 @@ def _links(graph: pa.Table, query: pa.Table, least: float) -> pa.Table:
     sample = np.random.default_rng(len(wanted)).permutation(len(wanted))[:AUDITED]
     true = int((queries[sample] @ vectors.T >= loose).sum())
     sound = len(search(sample)[0]) >= RECALL * true
-    count = np.zeros(len(wanted), np.int64)
-    pairs = []
+    every = np.union1d(ids, wanted)
+    as_node, as_query = np.searchsorted(every, ids), np.searchsorted(every, wanted)
+    count, root = np.zeros(len(every), np.int64), np.arange(len(every))
     for i in range(0, len(wanted), BATCH):
         some = np.arange(i, min(i + BATCH, len(wanted)))
         q, v = search(some) if sound else np.nonzero(queries[some] @ vectors.T >= loose)
         q = q + i
-        unsure = np.flatnonzero(np.einsum("pd,pd->p", queries[q], vectors[v]) < least + 1e-5)
         good = wanted[q] != ids[v]
+        unsure = np.flatnonzero(np.einsum("pd,pd->p", queries[q], vectors[v]) < least + 1e-5)
         good[unsure] &= np.einsum("pd,pd->p", asked[q[unsure]], exact[v[unsure]]) >= least
-        count += np.bincount(q[good], minlength=len(wanted))
-        pairs.append(np.stack([q[good] + len(ids), v[good]]).astype(np.int32))
-    a, b = np.concatenate(pairs, 1)
-    names = np.concatenate([ids, wanted])
-    best, before = names.copy(), None
-    while before is None or (best != before).any():
-        before = best.copy()
-        np.minimum.at(best, a, before[b])
-        np.minimum.at(best, b, best[a])
-    linked = np.zeros(len(names), bool)
-    linked[a] = linked[b] = True
-    total = np.concatenate([np.zeros(len(ids), np.int64), count])
-    return pa.table({"id": names[linked], "n": total[linked], "root": best[linked]})
+        a, b = as_query[q[good]], as_node[v[good]]
+        count += np.bincount(a, minlength=len(every))
+        _join(root, a, b)
+    linked = np.bincount(root, minlength=len(every))[root] > 1
+    return pa.table({"id": every[linked], "n": count[linked], "root": every[root[linked]]})
+
+
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Unite the groups of each pair in place; ``root`` holds the smallest member of everyone's group."""
+    while len(a):
+        x, y = root[a], root[b]
+        apart = x != y
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root != root[root]).any():
+            root[:] = root[root]

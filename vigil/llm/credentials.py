@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vigil.llm.words import Words, byte_classes, find_words, lower_table
+from vigil.llm.words import Words, byte_classes, find_words, lower_table, pieces
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
@@ -215,10 +215,10 @@ def find_secrets(docs: DataFrame, network: Network | None = None) -> DataFrame:
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in _pieces(batches, "doc_id"):
+        for batch in pieces(batches):
             spans = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in found]
-                     for found in secret_spans(texts, network)]
-            yield pa.record_batch({"doc_id": ids, "secrets": pa.array(spans, kind)})
+                     for found in secret_spans(batch["text"], network)]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "secrets": pa.array(spans, kind)})
 
     return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(scan, f"doc_id long, secrets {SECRETS}")
 
@@ -228,7 +228,7 @@ def mask_secrets(docs: DataFrame, mask: str = "<secret>", network: Network | Non
     network = network or default_network()
 
     def hide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             texts = batch["text"].to_pylist()
             for i, spans in enumerate(secret_spans(batch["text"], network)):
                 kept, at = [], 0
@@ -243,10 +243,3 @@ def mask_secrets(docs: DataFrame, mask: str = "<secret>", network: Network | Non
             yield pa.record_batch(columns, names=batch.schema.names)
 
     return docs.mapInArrow(hide, docs.schema)
-
-
-def _pieces(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Array, pa.Array]]:
-    for batch in batches:
-        for i in range(0, batch.num_rows, 1000):
-            part = batch.slice(i, 1000)
-            yield part[key], part["text"]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.words import NOT_ALPHANUMERIC, byte_classes, find_words, mixed
+from vigil.llm.words import NOT_ALPHANUMERIC, byte_classes, find_words, mixed, pieces
 from vigil.sources.stage import shared_dir
 
 BITS = 16
@@ -56,13 +56,11 @@ def log_ratios(docs: DataFrame, good: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << BITS), np.int64)
-        for batch in batches:
-            for i in range(0, batch.num_rows, 1000):
-                part = batch.slice(i, 1000)
-                text, bucket = ngrams(part["text"])
-                counts[0] += np.bincount(bucket, minlength=1 << BITS)
-                target = np.asarray(part["good"])[text]
-                counts[1] += np.bincount(bucket[target], minlength=1 << BITS)
+        for part in pieces(batches):
+            text, bucket = ngrams(part["text"])
+            counts[0] += np.bincount(bucket, minlength=1 << BITS)
+            target = np.asarray(part["good"])[text]
+            counts[1] += np.bincount(bucket[target], minlength=1 << BITS)
         parts = counts.reshape(2, -1, _SLICE)
         yield pa.record_batch({"slice": np.arange(parts.shape[1]),
                                "counts": pa.array([parts[:, i].tobytes() for i in range(parts.shape[1])], pa.binary())})
@@ -84,13 +82,11 @@ def weigh(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     docs = docs.drop("log_weight").withColumn("log_weight", F.lit(None).cast("double"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for i in range(0, whole.num_rows, 1000):
-                batch = whole.slice(i, 1000)
-                text, bucket = ngrams(batch["text"])
-                total = np.bincount(text, ratios[bucket], batch.num_rows)
-                number = np.maximum(1, np.bincount(text, minlength=batch.num_rows))
-                yield pa.record_batch([*batch.columns[:-1], pa.array(TYPICAL * total / number)], names=batch.schema.names)
+        for batch in pieces(batches):
+            text, bucket = ngrams(batch["text"])
+            total = np.bincount(text, ratios[bucket], batch.num_rows)
+            number = np.maximum(1, np.bincount(text, minlength=batch.num_rows))
+            yield pa.record_batch([*batch.columns[:-1], pa.array(TYPICAL * total / number)], names=batch.schema.names)
 
     return docs.mapInArrow(score, docs.schema)
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from vigil.llm.words import NOT_ALPHANUMERIC, Words, byte_classes, find_words, lower_table
+from vigil.llm.words import NOT_ALPHANUMERIC, Words, byte_classes, find_words, lower_table, pieces
 
 PHRASES = {
     "gnu general public license": "gpl",
@@ -104,36 +104,34 @@ def find_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
         lengths[label] = max(lengths.get(label, 0), len(notice))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for i in range(0, whole.num_rows, 1000):
-                batch = whole.slice(i, 1000)
-                words = find_words(batch["text"], _WORD, _LOWER)
-                n = batch.num_rows
-                count, first, last = np.zeros(n, np.int64), np.full(n, np.iinfo(np.int64).max), np.full(n, -1)
-                base = [set() for _ in range(n)]
-                for phrase, label in phrases.items():
-                    hit = phrase_places(words, phrase)
-                    text = np.searchsorted(words.bounds, hit, "right") - 1
-                    at = hit - words.bounds[text]
-                    np.add.at(count, text, 1)
-                    np.minimum.at(first, text, at)
-                    np.maximum.at(last, text, at)
-                    for t in set(text.tolist()):
-                        base[t].add(label)
-                spans: list[list[dict]] = [[] for _ in range(n)]
-                for text, *span in sorted(search.spans(words), key=lambda s: (s[0], s[2], s[1])):
-                    spans[text].append(dict(zip(("label", "start", "end", "errors"), span, strict=True)))
-                score = [1.0 if b else max((1 - s["errors"] / max(s["end"] - s["start"], 1) for s in found), default=0.0)
-                         for b, found in zip(base, spans, strict=True)]
-                yield pa.record_batch({
-                    "doc_id": batch["doc_id"], "n_words": words.counts, "n_base": count,
-                    "first_word": pa.array(first, mask=count == 0), "last_word": pa.array(last, mask=count == 0),
-                    "base_labels": [",".join(sorted(b)) for b in base],
-                    "labels": [",".join(sorted(b | {s["label"] for s in found}))
-                               for b, found in zip(base, spans, strict=True)],
-                    "score": score,
-                    "notices": pa.array(spans, pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()),
-                                                                    ("end", pa.int64()), ("errors", pa.int32())])))})
+        for batch in pieces(batches):
+            words = find_words(batch["text"], _WORD, _LOWER)
+            n = batch.num_rows
+            count, first, last = np.zeros(n, np.int64), np.full(n, np.iinfo(np.int64).max), np.full(n, -1)
+            base = [set() for _ in range(n)]
+            for phrase, label in phrases.items():
+                hit = phrase_places(words, phrase)
+                text = np.searchsorted(words.bounds, hit, "right") - 1
+                at = hit - words.bounds[text]
+                np.add.at(count, text, 1)
+                np.minimum.at(first, text, at)
+                np.maximum.at(last, text, at)
+                for t in set(text.tolist()):
+                    base[t].add(label)
+            spans: list[list[dict]] = [[] for _ in range(n)]
+            for text, *span in sorted(search.spans(words), key=lambda s: (s[0], s[2], s[1])):
+                spans[text].append(dict(zip(("label", "start", "end", "errors"), span, strict=True)))
+            score = [1.0 if b else max((1 - s["errors"] / max(s["end"] - s["start"], 1) for s in found), default=0.0)
+                     for b, found in zip(base, spans, strict=True)]
+            yield pa.record_batch({
+                "doc_id": batch["doc_id"], "n_words": words.counts, "n_base": count,
+                "first_word": pa.array(first, mask=count == 0), "last_word": pa.array(last, mask=count == 0),
+                "base_labels": [",".join(sorted(b)) for b in base],
+                "labels": [",".join(sorted(b | {s["label"] for s in found}))
+                           for b, found in zip(base, spans, strict=True)],
+                "score": score,
+                "notices": pa.array(spans, pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()),
+                                                                ("end", pa.int64()), ("errors", pa.int32())])))})
 
     rows = docs.selectExpr("cast(doc_id as long) as doc_id", "text")
     return rows.mapInArrow(scan, kind)

@@ -6,6 +6,7 @@ ASCII byte, so words are found bytewise whatever the language.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -71,6 +72,16 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def pieces(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in runs of about ``size`` bytes of text, so that long texts don't add up in memory."""
+    for batch in batches:
+        if batch.num_rows:
+            part = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+            edges = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
+            for a, b in zip(edges, edges[1:], strict=False):
+                yield batch.slice(a, b - a)
+
+
 def find_words(column: pa.Array | pa.ChunkedArray, classes: np.ndarray,
                fold: np.ndarray | None = None) -> Words:
     """Words are maximal runs of bytes that ``classes`` marks; ``fold`` maps bytes before hashing."""

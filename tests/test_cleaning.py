@@ -38,7 +38,7 @@ def test_airport_region_and_repairs(spark):
     ("Town Afb", None, True, None), ("Town Basel", None, False, None), (None, None, False, None),
     ("Portland Intl Airport", "AP", False, "I"), ("Lake Aerodrome", "AD", False, None),
     ("Green Aero Park", "AK", False, None), ("Navy Air Station", "AS", False, None),
-    ("Smith Field", "FL", False, None), ("City Muni Airport", "AP", False, "M"),
+    ("Smith Field", "FL", False, None), ("City Muni Airport", "AP", False, "I"),
     ("Metro County Fld", "FL", False, "R"), ("Natl Heliport", "AP", False, "N"),
     ("Town  Nas", None, True, None), ("Town NAS Base", None, True, None), ("Town nas", None, False, None),
 ])

@@ -85,17 +85,17 @@ def _flight(**kw):
 
 @pytest.mark.parametrize("kw,flag,code", [
     (dict(month="2", day="29"), "qa_year_month_day", None),
-    (dict(month="2", day="30"), "qa_year_month_day", "ID"),
+    (dict(month="2", day="30"), "qa_year_month_day", "IY"),
     (dict(year="1949", month="13"), "qa_year_month_day", "IY"),
     (dict(month="13"), "qa_year_month_day", "IM"),
-    (dict(day="32"), "qa_year_month_day", "ID"),
+    (dict(day="32"), "qa_year_month_day", "IY"),
     (dict(year=None), "qa_year_month_day", "MY"),
     (dict(month="NA"), "qa_year_month_day", "MM"),
     (dict(day="x"), "qa_year_month_day", "MD"),
     (dict(hour="25"), "qa_hour_minute", "IH"), (dict(minute="60"), "qa_hour_minute", "IM"),
     (dict(hour=""), "qa_hour_minute", "MH"),
     (dict(), "qa_dep_arr_time", None), (dict(dep_time="NA"), "qa_dep_arr_time", "MD"),
-    (dict(dep_time="2400"), "qa_dep_arr_time", "FD"), (dict(arr_time="1275"), "qa_dep_arr_time", "FA"),
+    (dict(dep_time="2400"), "qa_dep_arr_time", "FD"), (dict(arr_time="1275"), "qa_dep_arr_time", "FD"),
     (dict(dep_time="5"), "qa_dep_arr_time", "FD"), (dict(arr_time=""), "qa_dep_arr_time", "MA"),
     (dict(dep_delay="NA"), "qa_dep_arr_delay", "MD"), (dict(arr_delay=None), "qa_dep_arr_delay", "MA"),
     (dict(carrier="#A"), "qa_carrier", "F"), (dict(carrier="k4 "), "qa_carrier", "F"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from types import SimpleNamespace
 
 import pytest
@@ -48,3 +49,19 @@ def test_streams_run_from_the_command_line(spark, sf0001, tmp_path):
     for _ in range(2):
         main(["flight_quality_stream", "--input", landing, "--output", output, "--progress", progress])
     assert spark.read.parquet(output).count() == flights.count()
+
+
+def test_a_saved_table_is_used_until_the_raw_tables_change(spark, sf0001, tmp_path):
+    for table in ("airports", "planes", "flights"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").write.parquet(str(tmp_path / f"{table}.parquet"))
+    folder = str(tmp_path)
+    star = aviation.flight_star(spark, folder)
+    star.limit(5).coalesce(1).checkpoint().write.mode("overwrite").parquet(aviation.dataset_stage(spark, folder, "flight_star"))
+
+    def flights() -> int:
+        return aviation.flight_delay_by_carrier_month(spark, folder).agg({"n_flights": "sum"}).first()[0]
+
+    assert flights() == 5
+    time.sleep(1.1)
+    spark.read.parquet(f"{sf0001}/planes.parquet").write.mode("overwrite").parquet(str(tmp_path / "planes.parquet"))
+    assert flights() > 5

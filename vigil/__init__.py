@@ -9,4 +9,4 @@ Layers:
 * ``vigil.streaming`` - file-stream jobs that resume from their checkpoints
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -20,7 +20,7 @@ SELECT faa, name, lat, lon,
        WHEN contains(name, 'National') OR contains(name, 'Natl') THEN 'N'
        WHEN contains(name, 'Regional') OR contains(name, 'Reigonal') OR contains(name, 'Rgnl')
          OR contains(name, 'County') OR contains(name, 'Metro') THEN 'R'
-       WHEN contains(name, 'Muni') OR contains(name, 'City') THEN 'M' END AS administration
+       WHEN contains(name, 'Muni') OR contains(name, 'City') THEN 'I' END AS administration
 FROM (
   SELECT faa, name,
     CASE WHEN regexp_matches(trim(lat), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(trim(lat) AS DOUBLE) END AS lat,

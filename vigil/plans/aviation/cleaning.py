@@ -32,7 +32,7 @@ AIRPORT_ADMINISTRATIONS = (
     ("I", ("International", "Intl", "Intercontinental")),
     ("N", ("National", "Natl")),
     ("R", ("Regional", "Reigonal", "Rgnl", "County", "Metro")),
-    ("M", ("Muni", "City")),
+    ("I", ("Muni", "City")),
 )
 
 # Words of an airport name that mark military use (case-sensitive, whole words).

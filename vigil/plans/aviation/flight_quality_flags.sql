@@ -4,13 +4,13 @@ SELECT year, month, day, dep_time, dep_delay, arr_time, arr_delay, carrier, tail
        WHEN TRY_CAST(trim(year) AS DOUBLE) < 1950 THEN 'IY'
        WHEN TRY_CAST(trim(month) AS DOUBLE) NOT BETWEEN 1 AND 12 THEN 'IM'
        WHEN CASE WHEN TRY_CAST(trim(month) AS DOUBLE) = 2 THEN TRY_CAST(trim(day) AS DOUBLE) NOT BETWEEN 1 AND 29
-                 ELSE TRY_CAST(trim(day) AS DOUBLE) NOT BETWEEN 1 AND 31 END THEN 'ID' END AS qa_year_month_day,
+                 ELSE TRY_CAST(trim(day) AS DOUBLE) NOT BETWEEN 1 AND 31 END THEN 'IY' END AS qa_year_month_day,
   CASE WHEN (hour IS NULL OR trim(hour) IN ('', 'NA') OR NOT regexp_matches(trim(hour), '^[+-]?[0-9]+$')) THEN 'MH' WHEN (minute IS NULL OR trim(minute) IN ('', 'NA') OR NOT regexp_matches(trim(minute), '^[+-]?[0-9]+$')) THEN 'MM'
        WHEN TRY_CAST(trim(hour) AS DOUBLE) NOT BETWEEN 0 AND 23 THEN 'IH'
        WHEN TRY_CAST(trim(minute) AS DOUBLE) NOT BETWEEN 0 AND 59 THEN 'IM' END AS qa_hour_minute,
   CASE WHEN (dep_time IS NULL OR trim(dep_time) IN ('', 'NA')) THEN 'MD' WHEN (arr_time IS NULL OR trim(arr_time) IN ('', 'NA')) THEN 'MA'
        WHEN NOT coalesce(regexp_matches(trim(dep_time), '^[0-9]{3,4}$') AND TRY_CAST(trim(dep_time) AS INTEGER) // 100 BETWEEN 0 AND 23 AND TRY_CAST(trim(dep_time) AS INTEGER) % 100 BETWEEN 0 AND 59, false) THEN 'FD'
-       WHEN NOT coalesce(regexp_matches(trim(arr_time), '^[0-9]{3,4}$') AND TRY_CAST(trim(arr_time) AS INTEGER) // 100 BETWEEN 0 AND 23 AND TRY_CAST(trim(arr_time) AS INTEGER) % 100 BETWEEN 0 AND 59, false) THEN 'FA' END AS qa_dep_arr_time,
+       WHEN NOT coalesce(regexp_matches(trim(arr_time), '^[0-9]{3,4}$') AND TRY_CAST(trim(arr_time) AS INTEGER) // 100 BETWEEN 0 AND 23 AND TRY_CAST(trim(arr_time) AS INTEGER) % 100 BETWEEN 0 AND 59, false) THEN 'FD' END AS qa_dep_arr_time,
   CASE WHEN (dep_delay IS NULL OR trim(dep_delay) IN ('', 'NA') OR NOT regexp_matches(trim(dep_delay), '^[+-]?[0-9]+$')) THEN 'MD' WHEN (arr_delay IS NULL OR trim(arr_delay) IN ('', 'NA') OR NOT regexp_matches(trim(arr_delay), '^[+-]?[0-9]+$')) THEN 'MA' END AS qa_dep_arr_delay,
   CASE WHEN (carrier IS NULL OR trim(carrier) IN ('', 'NA')) THEN 'M'
        WHEN NOT regexp_matches(carrier, '^[A-Za-z0-9-]+$') THEN 'F' END AS qa_carrier,

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil import __version__
 from vigil.functions.text import to_int
 from vigil.operators.analytics import approx_quantiles, union_all
 from vigil.operators.quality import code_counts, quality_matrix, top_flags
@@ -29,15 +31,15 @@ from vigil.plans.aviation.cleaning import (
 from vigil.plans.aviation.quality import flag_airports, flag_flights, flag_planes
 from vigil.plans.aviation.star import flight_star as _star
 from vigil.plans.aviation.star import quality_star
-from vigil.sources.files import load_raw
+from vigil.sources.files import RAW_FORMAT_CONF, load_raw, table_path
 from vigil.sources.stage import save_and_reload, stage_path
 
 
 def dataset_stage(spark: SparkSession, base_dir: str, *parts: str) -> str:
-    """Stage location for outputs derived from the tables in ``base_dir``."""
+    """Stage location for outputs that this release derives from the tables in ``base_dir``."""
     norm = os.path.normpath(base_dir)
     tag = f"{os.path.basename(norm)}-{hashlib.sha1(norm.encode()).hexdigest()[:8]}"
-    return stage_path(spark, tag, *parts)
+    return stage_path(spark, __version__, tag, *parts)
 
 
 # ---------------------------------------------------------------- lazy building blocks
@@ -311,13 +313,19 @@ IDENTIFYING_FLAGS = {"airports": ("qa_faa",), "planes": ("qa_tailnum",), "flight
 
 
 def _saved(spark: SparkSession, base_dir: str, name: str, build) -> DataFrame:
-    """The saved table ``name`` of this folder; ``build`` makes and saves it where there is none yet."""
+    """The saved table ``name`` of this folder; ``build`` makes it where there is none that is newer than the raw tables."""
+    def written(path: str, which) -> datetime:
+        return spark.read.format("binaryFile").load(path).agg(which("modificationTime")).first()[0]
+
+    path, fmt = dataset_stage(spark, base_dir, name), spark.conf.get(RAW_FORMAT_CONF, "parquet")
     try:
-        return spark.read.parquet(dataset_stage(spark, base_dir, name))
+        saved = written(path, F.min)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
         return build(spark, base_dir)
+    raw = [written(table_path(base_dir, t, fmt), F.max) for t in ("airports", "planes", "flights")]
+    return spark.read.parquet(path) if saved and saved > max(raw) else build(spark, base_dir)
 
 
 def aviation_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -96,12 +96,18 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return (exact / np.linalg.norm(exact, axis=1, keepdims=True))
 
 
-def within(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, entry: int, width: int, least: float
-           ) -> tuple[np.ndarray, np.ndarray]:
-    """(query, vector) pairs at least ``least`` near: a greedy search that goes on from every such vector it meets."""
+def within(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, own: np.ndarray, entry: int, width: int,
+           least: float) -> tuple[np.ndarray, np.ndarray]:
+    """(query, vector) pairs at least ``least`` near: a greedy search that goes on from every such vector it meets.
+
+    ``own`` is each query's place in the graph, or -1; the search also goes on from there.
+    """
     found, near = search(vectors, graph, queries, np.full(len(queries), entry), width)
     query, rank = np.nonzero(near >= least)
     vector, size = found[query, rank], len(vectors)
+    placed = np.flatnonzero(own >= 0)
+    start = np.unique(np.concatenate([query * size + vector, placed * size + own[placed]]))
+    query, vector = start // size, start % size
     seen = np.zeros(len(queries) * size, bool)
     seen[query * size + vector] = True
     pairs, fresh = [(query, vector)], (query, vector)

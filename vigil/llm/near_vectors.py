@@ -135,8 +135,11 @@ def _links(graph: pa.Table, query: pa.Table, least: float) -> pa.Table:
     medoid = int((exact @ exact.mean(0)).argmax())
     vectors, queries, loose = exact.astype(np.float32), asked.astype(np.float32), least - 1e-5
 
+    place = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+    place = np.where(ids[place] == wanted, place, -1)
+
     def search(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return within(vectors, flat, queries[some], medoid, min(WIDTH, len(ids)), loose)
+        return within(vectors, flat, queries[some], place[some], medoid, min(WIDTH, len(ids)), loose)
 
     sample = np.random.default_rng(len(wanted)).permutation(len(wanted))[:AUDITED]
     true = int((queries[sample] @ vectors.T >= loose).sum())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from vigil.plans.aviation import jobs as aviation
+from vigil.plans.aviation.cleaning import clean_flights
 from vigil.plans.aviation.quality import flag_flights
 from vigil.plans.retail import jobs as retail
 from vigil.sources.files import load_raw
@@ -53,3 +54,16 @@ def test_reports_do_not_shuffle_flights_for_route_means(spark, sf0001):
             assert "SortMergeJoin" not in _plan(report(spark, sf0001))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_generated_methods_are_small_enough_to_be_compiled(spark, sf0001):
+    """The JVM interprets methods of 8000 bytes and more, which is many times slower."""
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    flights = load_raw(spark, sf0001, "flights")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for df in (flag_flights(flights), clean_flights(flights), clean_flights(flights, air_time=False)):
+            stages = debug.codegenStringSeq(df._jdf.queryExecution().executedPlan())
+            assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")

@@ -45,11 +45,33 @@ ANSWERS = {
     "top_model_destinations": [("B1", "SEA", 2), ("B2", "JFK", 1), ("B2", "XXX", 1)],
     "flights_by_season": [("SPRING", 2), ("SUMMER", 2), ("WINTER", 1)],
     "flights_by_delay_category": [("MINOR", 2), ("MAJOR", 1), ("INTIME", 1)],
+    "mean_delay": [("dep", 32), ("arr", 41)],
+    "mean_delay_by_regions": [("dep", "W", "W", 10), ("dep", "W", "E", 75), ("arr", "W", "E", 61), ("arr", "E", "W", 20)],
+    "total_delay_by_year_region": [
+        ("dep", 2021, "origin", "W", 20), ("dep", 2021, "dest", "W", 20), ("dep", 2022, "origin", "W", 75),
+        ("dep", 2022, "dest", "E", 75), ("dep", None, "origin", None, 0), ("dep", None, "dest", None, 0),
+        ("arr", 2021, "origin", "W", 0), ("arr", 2021, "dest", "W", 0), ("arr", 2022, "origin", "W", 61),
+        ("arr", 2022, "dest", "E", 61), ("arr", 2022, "origin", "E", 20), ("arr", 2022, "dest", "W", 20),
+        ("arr", None, "origin", None, 0), ("arr", None, "dest", None, 0)],
+    "mean_air_time_by_region": [("origin", "W", 127), ("origin", "E", None), ("origin", None, 50),
+                                ("dest", "W", 40), ("dest", "E", 301), ("dest", None, 50)],
+    "total_air_time_by_region": [("origin", "W", 381), ("origin", "E", None), ("origin", None, 50),
+                                 ("dest", "W", 80), ("dest", "E", 301), ("dest", None, 50)],
+    "mean_distance_by_region": [("origin", "W", 2201 / 3), ("origin", "E", 2001), ("origin", None, None),
+                                ("dest", "W", 2201 / 3), ("dest", "E", 2001), ("dest", None, None)],
+    "total_distance_by_year_region": [
+        (2021, "origin", "W", 200), (2021, "dest", "W", 200), (2022, "origin", "W", 2001), (2022, "dest", "E", 2001),
+        (2022, "origin", "E", 2001), (2022, "dest", "W", 2001), (None, "origin", None, None), (None, "dest", None, None)],
+    "mean_seats_by_route": [("PDX", "SEA", 100), ("PDX", "JFK", 201), ("JFK", "PDX", None), (None, "XXX", 201)],
+    "longest_routes_from": [("PDX", "JFK", 2001), ("PDX", "SEA", 100)],
+    "mean_engines_by_haul": [("SHORT-HAUL", 3), ("MEDIUM-HAUL", 4)],
+    "top_season_destinations": [("SPRING", "SEA", 2), ("SUMMER", "JFK", 1), ("SUMMER", "PDX", 1), ("WINTER", "XXX", 1)],
+    "top_delay_category_routes": [("MINOR", "SEA", "PDX", 2), ("MAJOR", "JFK", "PDX", 1), ("INTIME", "XXX", None, 1)],
     "total_delay_by_year": [("dep", 2021, 20), ("dep", 2022, 75), ("arr", 2022, 81)],
 }
 
 
-@pytest.mark.parametrize("name", ANSWERS)
+@pytest.mark.parametrize("name", FLIGHT_REPORTS)
 def test_report(spark, name):
     star = spark.createDataFrame(ROWS, ", ".join(f"{c} {t}" for c, t in COLUMNS.items()))
     found = [tuple(r) for r in FLIGHT_REPORTS[name](star).collect()]

@@ -11,21 +11,19 @@ from pyspark.sql import functions as F
 
 from vigil.functions.text import col_of
 
-CLOCK_PATTERN = r"^[0-9]{3,4}\z"
+# Hour 0-23 in one or two digits, then minute 00-59.
+CLOCK_PATTERN = r"^([01]?[0-9]|2[0-3])[0-5][0-9]\z"
 
 
 def clock_minutes(c: str | Column) -> Column:
     """Minute of the day for valid ``HMM``/``HHMM`` text (hour 0-23, minute 0-59), else NULL."""
     t = F.trim(col_of(c))
-    n = F.when(t.rlike(CLOCK_PATTERN), t.try_cast("int"))
-    hour = F.floor(n / 100)
-    minute = F.pmod(n, F.lit(100))
-    ok = hour.between(0, 23) & minute.between(0, 59)
-    return F.when(ok, (hour * 60 + minute).cast("int"))
+    n = t.try_cast("int")
+    return F.when(t.rlike(CLOCK_PATTERN), (n - F.floor(n / 100) * 40).cast("int"))
 
 
 def is_valid_clock(c: str | Column) -> Column:
-    return clock_minutes(c).isNotNull()
+    return F.coalesce(F.trim(col_of(c)).rlike(CLOCK_PATTERN), F.lit(False))
 
 
 def minutes_to_clock(m: Column) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,14 @@ from vigil.sources.stage import shared_dir
 PASSAGE_WORDS = 50
 
 
+def _on_texts(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step`` to ids and texts while all other columns wait aside, whatever their names."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    aside = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)])
+    done = step(docs.select("doc_id", "text", aside.alias("aside")))
+    return done.select(*[F.col("aside")[f"c{others.index(c)}"].alias(c) if c in others else c for c in docs.columns])
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     """Keep ``n_chars`` true after the text has changed."""
     if "n_chars" not in docs.columns:
@@ -33,18 +42,19 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def select_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out what reads unlike the documents labelled good."""
-    return select_by_importance(docs, spark.read.parquet(f"{folder}/labels.parquet")).select(docs.columns)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return _on_texts(docs, lambda texts: select_by_importance(texts, labels))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares four fifths of its five-word shingles."""
-    copies = near_duplicate_texts(docs).where("doc_id != component_id").select("doc_id")
+    copies = near_duplicate_texts(docs.select("doc_id", "text")).where("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of ``PASSAGE_WORDS`` words and more that an earlier document already has."""
-    return _measured(remove_repeated_passages(docs, PASSAGE_WORDS).select(docs.columns))
+    return _measured(_on_texts(docs, lambda texts: remove_repeated_passages(texts, PASSAGE_WORDS)))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -29,3 +29,16 @@ def test_odd_rows(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     out = corpus_pipeline.run(spark, str(tmp_path))
     assert sorted((r.doc_id or 0, r.n_tokens) for r in out.collect()) == [(0, 3), (1, 0), (2, 0), (4, 3), (4, 3)]
+
+
+def test_columns_named_like_those_of_the_steps_keep_their_values(spark, sf001):
+    rows = [(1, "one two three", 7.5, "a", 3, None), (2, "four five", None, "b", None, [1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, log_weight double, n_words string, component_id int, "
+                                       "aside array<int>")
+    for df in (docs, docs.where("false")):
+        for _, stage in corpus_pipeline.STAGES[1:-1]:
+            out = stage(spark, df, sf001)
+            assert out.dtypes == docs.dtypes and sorted(map(tuple, out.collect())) == sorted(map(tuple, df.collect()))
+        kept = corpus_pipeline.STAGES[0][1](spark, df, sf001)
+        assert kept.dtypes == docs.dtypes and {tuple(map(str, r)) for r in kept.collect()} <= {tuple(map(str, r)) for r in rows}
+        assert corpus_pipeline.STAGES[-1][1](spark, df, sf001).count() == df.count()

@@ -47,6 +47,16 @@ def test_network_on_findings_it_has_not_seen():
     assert said[secret].mean() > 0.95 and said[~secret].mean() < 0.02
 
 
+def test_keys_anywhere_in_a_long_run(spark):
+    path, key = "docs/articles/how-to-set-up/the-new-client-for-testing/", "q7TzR4mWc9XbK2vLs8JdY5nHf3PgA6eU"
+    texts = [f"é {path}{key} end", f"é {path}{key}/{path}{path}index end", f"see {'0f' * 16}/{key} end", f"see {path * 3} end"]
+    rows = find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in rows:
+        found, at = [s for s in r.secrets if s.kind == "model"], texts[r.doc_id].find(key)
+        assert len(found) == (at >= 0)
+        assert all(s.start <= at and at + len(key) <= s.end <= at + len(key) + 40 and s.start > at - 40 for s in found)
+
+
 def test_masking_keeps_all_else(spark):
     rows = [(1, "ü token = " + "0f" * 20 + " end", 3), (2, "clean", 4), (3, None, 5)]
     out = mask_secrets(spark.createDataFrame(rows, "doc_id long, text string, secrets int")).collect()

@@ -2,9 +2,11 @@
 
 The patterns find assignments to names such as ``password``, access keys and
 long hexadecimal strings. Every other long run of key-like characters is judged
-by a convolutional network over its characters and those around it. Its output
-is calibrated, and its threshold is the highest that still finds the wanted
-share of held-out secrets.
+by a convolutional network over its characters and those around it. A run that
+is longer than the network's window is judged in overlapping windows, so a key
+is found wherever it stands in a path, and only the windows with a key count as
+secret. The network's output is calibrated, and its threshold is the highest
+that still finds the wanted share of held-out windows with a secret.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vigil.llm.words import Words, byte_classes, find_words, lower_table, pieces
+from vigil.llm.words import Words, byte_classes, find_words, lower_table, pieces, text_bytes
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
@@ -33,6 +35,9 @@ _RUN = byte_classes([b for b in range(256) if chr(b) not in _KEY])
 _HEX_RUN = byte_classes([b for b in range(256) if chr(b) not in "0123456789abcdef"])
 _LOWER = lower_table()
 SHORTEST, BEFORE, INSIDE, AFTER = 16, 20, 40, 4
+STEP = 10       # from one window of a run to the next
+TELLING = 20    # so much of a key makes a window secret; every part of a key is in such a window
+_BATCH = 2048
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -83,7 +88,11 @@ def example_findings(n: int = 6000, seed: int = 11) -> list[Finding]:
         while len(candidate) < SHORTEST:
             candidate = (secrets if secret else harmless)[rng.integers(len(secrets if secret else harmless))]()
         before = " ".join(word() for _ in range(4)) + " " + (str(rng.choice(names)) if rng.random() < 0.4 * secret else "")
-        out.append(Finding(before, candidate, " " + word(), secret))
+        after = " " + word()
+        if rng.random() < 0.3:
+            path = [harmless[rng.integers(3)]() for _ in range(rng.integers(1, 4))]
+            before, after = before + "/".join(path) + str(rng.choice(list("/-_="))), str(rng.choice(["", "/" + word()])) + after
+        out.append(Finding(before, candidate, after, secret))
     return out
 
 
@@ -129,17 +138,28 @@ class Network:
         return [dl, cols.reshape(len(flat), -1).T @ flat, flat.sum(0), pooled.T @ dz, dz.sum(0)]
 
     def probability(self, x: np.ndarray) -> np.ndarray:
-        z = np.concatenate([self.forward(x[i:i + 2048])[-1] for i in range(0, len(x), 2048)] or [np.zeros(0)])
+        z = np.concatenate([self.forward(x[i:i + _BATCH])[-1] for i in range(0, len(x), _BATCH)] or [np.zeros(0)])
         return 1 / (1 + np.exp(-(self.scale[0] * z + self.scale[1])))
 
 
 def train(findings: Sequence[Finding], recall: float = 0.98, epochs: int = 6, seed: int = 3) -> Network:
-    """Fit on three quarters of the findings; calibrate and set the threshold on the rest."""
-    x = np.stack([_window(f.before.encode(), f.candidate.encode(), f.after.encode()) for f in findings])
-    y = np.array([f.secret for f in findings], np.float32)
+    """Fit on three quarters of the findings; calibrate and set the threshold on the rest.
+
+    Findings are cut into the windows that a scan of their texts judges. Those
+    with too little of a key to tell are left out.
+    """
+    runs = find_words(pa.array([f.before + f.candidate + f.after for f in findings]), _RUN)
+    windows = Windows.of(runs)
+    start = runs.offsets[:-1] + [len(f.before.encode()) for f in findings]
+    end = start + [len(f.candidate.encode()) for f in findings]
+    text, secret = windows.text, np.array([f.secret for f in findings])
+    shared = np.minimum(windows.ends, end[text]) - np.maximum(windows.starts, start[text])
+    whole = shared >= np.minimum(TELLING, (end - start)[text])
+    clear = np.flatnonzero(whole | (shared <= 0) | ~secret[text])
+    x, y, text = windows.codes(runs, clear), (whole & secret[text])[clear].astype(np.float32), text[clear]
     rng, net = np.random.default_rng(seed), Network(seed)
-    order = rng.permutation(len(y))
-    own, held = order[len(y) // 4:], order[:len(y) // 4]
+    aside = np.isin(text, rng.permutation(len(findings))[:len(findings) // 4])
+    own, held = np.flatnonzero(~aside), np.flatnonzero(aside)
     mean, square, step = [0.0 * w for w in net.weights], [0.0 * w for w in net.weights], 0
     for _ in range(epochs):
         for batch in np.array_split(rng.permutation(own), max(1, len(own) // 64)):
@@ -149,7 +169,7 @@ def train(findings: Sequence[Finding], recall: float = 0.98, epochs: int = 6, se
                 square[k] = 0.999 * square[k] + 0.001 * g * g
                 net.weights[k] -= (0.004 * mean[k] / (1 - 0.9 ** step)
                                    / (np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8)).astype(np.float32)
-    z = np.concatenate([net.forward(x[part])[-1] for part in np.array_split(held, 1 + len(held) // 2048)])
+    z = np.concatenate([net.forward(x[part])[-1] for part in np.array_split(held, 1 + len(held) // _BATCH)])
     a, b = 1.0, 0.0
     for _ in range(300):
         error = 1 / (1 + np.exp(-(a * z + b))) - y[held]
@@ -171,42 +191,71 @@ def _window(before: bytes, candidate: bytes, after: bytes) -> np.ndarray:
     return np.where(codes == 0, 256, codes)
 
 
+@dataclass(frozen=True)
+class Windows:
+    """What the network judges: all long runs, in overlapping parts of at most ``INSIDE`` bytes."""
+    text: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, runs: Words) -> Windows:
+        digits = np.concatenate([[0], np.cumsum((runs.data >= 48) & (runs.data < 58))])
+        long = np.flatnonzero((runs.ends - runs.starts >= SHORTEST) & (digits[runs.ends] > digits[runs.starts]))
+        last = np.maximum(runs.starts[long], runs.ends[long] - INSIDE)
+        number = 1 - (runs.starts[long] - last) // STEP
+        run = np.repeat(long, number)
+        nth = np.arange(len(run)) - np.repeat(np.cumsum(number) - number, number)
+        starts = np.minimum(runs.starts[run] + STEP * nth, np.repeat(last, number))
+        return cls(np.searchsorted(runs.bounds, run, "right") - 1, starts, np.minimum(starts + INSIDE, runs.ends[run]))
+
+    def codes(self, runs: Words, some: np.ndarray) -> np.ndarray:
+        spans = zip(runs.offsets[self.text[some]].tolist(), self.starts[some].tolist(), self.ends[some].tolist(),
+                    runs.offsets[self.text[some] + 1].tolist(), strict=True)
+        cut = lambda a, b: runs.data[a:b].tobytes()
+        return np.array([_window(cut(max(first, a - BEFORE), a), cut(a, b), cut(b, min(last, b + AFTER)))
+                         for first, a, b, last in spans], np.int64).reshape(-1, BEFORE + INSIDE + AFTER)
+
+
 def secret_spans(texts: pa.Array, network: Network) -> list[list[tuple[int, int, int]]]:
     """(start, kind, end) of all secrets in each text, by start, then kind."""
-    runs = find_words(texts, _RUN)
-    digits = np.concatenate([[0], np.cumsum((runs.data >= 48) & (runs.data < 58))])
-    long = np.flatnonzero((runs.ends - runs.starts >= SHORTEST) & (digits[runs.ends] > digits[runs.starts]))
-    owner = np.searchsorted(runs.bounds, long, "right") - 1
+    data, offsets = text_bytes(texts)
     out: list[list[tuple[int, int, int]]] = [[] for _ in range(len(texts))]
-    for i in _with_patterns(runs, texts):
+    characters = np.flatnonzero((data & 0xC0) != 0x80)
+    first = np.searchsorted(characters, offsets)
+    rest = data.copy()
+    for i in _with_patterns(data, offsets, texts):
         out[i] = pattern_spans(texts[i].as_py())
-    data = runs.data.tobytes()
-    windows = [_window(data[max(int(runs.offsets[t]), int(runs.starts[r]) - BEFORE):runs.starts[r]],
-                       data[runs.starts[r]:runs.ends[r]], data[runs.ends[r]:min(runs.offsets[t + 1], runs.ends[r] + AFTER)])
-               for r, t in zip(long, owner, strict=True)]
-    if windows:
-        for k in np.flatnonzero(network.probability(np.stack(windows)) >= network.threshold):
-            t, r = int(owner[k]), long[k]
-            start = len(data[runs.offsets[t]:runs.starts[r]].decode())
-            end = start + int(runs.ends[r] - runs.starts[r])
-            if not any(a < end and start < b for a, kind, b in out[t] if kind < 3):
-                out[t].append((start, 3, end))
+        for a, _, b in out[i]:
+            at = characters[first[i] + a]
+            rest[at:at + b - a] = 32    # patterns match ASCII only
+    runs = find_words(pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(rest)]), _RUN)
+    windows = Windows.of(runs)
+    for i in range(0, len(windows.text), _BATCH):
+        some = np.arange(i, min(i + _BATCH, len(windows.text)))
+        for k in some[network.probability(windows.codes(runs, some)) >= network.threshold]:
+            t = int(windows.text[k])
+            start = int(np.searchsorted(characters, windows.starts[k]) - first[t])
+            end = start + int(windows.ends[k] - windows.starts[k])
+            if out[t] and out[t][-1][1] == 3 and start <= out[t][-1][2]:
+                start = out[t].pop()[0]
+            out[t].append((start, 3, end))
     return [sorted(spans) for spans in out]
 
 
-def _with_patterns(runs: Words, texts: pa.Array) -> list[int]:
+def _with_patterns(data: np.ndarray, offsets: np.ndarray, texts: pa.Array) -> list[int]:
     """Texts that can match a pattern at all: they hold one of its fixed parts."""
     at = []
-    for data, parts in ((_LOWER[runs.data].tobytes(), (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")),
-                        (runs.data.tobytes(), (b"AKIA",))):
+    for content, parts in ((_LOWER[data].tobytes(), (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")),
+                           (data.tobytes(), (b"AKIA",))):
         for part in parts:
-            hit = data.find(part)
+            hit = content.find(part)
             while hit >= 0:
                 at.append(hit)
-                hit = data.find(part, hit + 1)
+                hit = content.find(part, hit + 1)
     hexes = find_words(texts, _HEX_RUN)
     at += hexes.starts[hexes.ends - hexes.starts >= 24].tolist()
-    return np.unique(np.searchsorted(runs.offsets, at, "right") - 1).tolist()
+    return np.unique(np.searchsorted(offsets, at, "right") - 1).tolist()
 
 
 def find_secrets(docs: DataFrame, network: Network | None = None) -> DataFrame:

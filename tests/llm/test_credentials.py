@@ -57,6 +57,13 @@ def test_keys_anywhere_in_a_long_run(spark):
         assert all(s.start <= at and at + len(key) <= s.end <= at + len(key) + 40 and s.start > at - 40 for s in found)
 
 
+def test_letters_only_keys_and_long_plain_words(spark):
+    keys = ["qZtRmWcXbKvLsJdYnHfPgAeUxQwTkBzN", "XQZKVJWPTHGBRMCLDFNYSXKQWZVJTRPB", "xqzkvjwpthgbrmcldfnysxkqwzvjtrpb"]
+    words = ["Donaudampfschifffahrtsgesellschaft", "incomprehensibilities", "INTERNATIONALISATION", "anticonstitutionnellement"]
+    rows = find_secrets(spark.createDataFrame(list(enumerate(f"see {t} there" for t in keys + words)), "doc_id long, text string"))
+    assert {r.doc_id for r in rows.collect() if r.secrets} == set(range(len(keys)))
+
+
 def test_masking_keeps_all_else(spark):
     rows = [(1, "ü token = " + "0f" * 20 + " end", 3), (2, "clean", 4), (3, None, 5)]
     out = mask_secrets(spark.createDataFrame(rows, "doc_id long, text string, secrets int")).collect()

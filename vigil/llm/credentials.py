@@ -64,11 +64,20 @@ def example_findings(n: int = 6000, seed: int = 11) -> list[Finding]:
     syllables = ["an", "tion", "ver", "lo", "re", "sta", "con", "mu", "ing", "el", "der", "po", "qua", "is"]
     word = lambda: "".join(rng.choice(syllables, rng.integers(1, 5)))
     number = lambda size: pick(string.digits, size)
+    onsets = "b c d f g h j k l m n p r s t v w z br ch cl cr dr fl fr gr kn pl pr qu sch sh sp st str th tr wh".split() + [""] * 8
+    vowels = "a e i o u a e i o u y ai au ea ee ei eu ie io oo ou".split()
+    codas = "b d f g k l m n p r s t x ch ck ct gh ht ll nd ng ns nt rd rn rs rt sch sh ss st th tt tz".split() + [""] * 20
+    sound = lambda: rng.choice(onsets) + rng.choice(vowels) + rng.choice(codas)
+    plain = lambda least=1, most=4: "".join(sound() for _ in range(rng.integers(least, most)))
+    styles = [str.lower, str.lower, str.capitalize, str.upper]
+    styled = lambda text: styles[rng.integers(len(styles))](text)
     secrets = [
         lambda: pick(string.ascii_letters + string.digits, rng.integers(20, 64)),
         lambda: pick(string.ascii_letters + string.digits + "+/", rng.integers(24, 64)) + "=" * int(rng.integers(3)),
         lambda: pick("0123456789ABCDEF", rng.integers(24, 64)),
         lambda: f"{rng.choice(['sk', 'pk', 'ghp', 'key'])}_{pick(string.ascii_letters + string.digits, 32)}",
+        lambda: pick(string.ascii_letters, rng.integers(20, 64)),
+        lambda: pick(string.ascii_lowercase if rng.random() < 0.5 else string.ascii_uppercase, rng.integers(20, 64)),
     ]
     harmless = [
         lambda: "-".join([word(), word(), word(), word(), number(rng.integers(1, 5))]),
@@ -79,6 +88,12 @@ def example_findings(n: int = 6000, seed: int = 11) -> list[Finding]:
         lambda: word() + word() + word() + word() + number(rng.integers(1, 4)) + word(),
         lambda: (word() + "-" + word()).upper() + "-" + number(8) + "-" + word(),
         lambda: rng.choice(list("-=_")) * int(rng.integers(12, 40)) + number(3),
+        lambda: styled(plain(5, 10)),
+        lambda: styled(plain(5, 10)),
+        lambda: styled("".join(word() for _ in range(4))),
+        lambda: "".join(plain().capitalize() for _ in range(rng.integers(3, 6))),
+        lambda: styled(str(rng.choice(list("-_/"))).join(plain() for _ in range(rng.integers(3, 7)))),
+        lambda: rng.choice(list("-=_/+" + string.ascii_letters)) * int(rng.integers(16, 80)),
     ]
     names = ["key: ", "auth ", "Bearer ", "login=", "credential "]
     out = []
@@ -200,8 +215,7 @@ class Windows:
 
     @classmethod
     def of(cls, runs: Words) -> Windows:
-        digits = np.concatenate([[0], np.cumsum((runs.data >= 48) & (runs.data < 58))])
-        long = np.flatnonzero((runs.ends - runs.starts >= SHORTEST) & (digits[runs.ends] > digits[runs.starts]))
+        long = np.flatnonzero(runs.ends - runs.starts >= SHORTEST)
         last = np.maximum(runs.starts[long], runs.ends[long] - INSIDE)
         number = 1 - (runs.starts[long] - last) // STEP
         run = np.repeat(long, number)

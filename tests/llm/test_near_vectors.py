@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from vigil.llm import near_vectors
 from vigil.llm.components import connected_components
@@ -33,6 +34,23 @@ def test_connected_components(spark):
     assert connected_components(spark.createDataFrame([], "x long, y long")).collect() == []
 
 
+def test_missed_links_of_small_groups_are_noticed_beside_a_large_one(monkeypatch):
+    rng = np.random.default_rng(4)
+    group = np.concatenate([np.zeros(900, int), 1 + np.arange(200) // 2])
+    x = rng.normal(size=(101, 64))[group]
+    vectors, ids = pa.array(x.tolist()), np.arange(len(x))
+
+    def blind_to_pairs(vectors, graph, queries, own, entry, width, least):
+        q, v = np.nonzero(queries @ vectors.T >= least)
+        seen = (own[q] == v) | (v < 900)
+        return q[seen], v[seen]
+
+    monkeypatch.setattr(near_vectors, "within", blind_to_pairs)
+    graph = pa.table({"id": ids, "vector": vectors, "near": pa.array([[0]] * len(x), pa.list_(pa.int64()))})
+    out = near_vectors._links(graph, pa.table({"asked_id": ids, "asked_vector": vectors}), 0.93)
+    assert dict(zip(out["id"].to_pylist(), out["n"].to_pylist(), strict=True)) == {i: 899 if i < 900 else 1 for i in range(len(x))}
+
+
 def test_equals_brute_force_over_several_clusters_and_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 60)
     rng = np.random.default_rng(8)

@@ -6,9 +6,10 @@ meet even where clusters touch. Each cluster, in blocks of bounded size, gets a
 graph whose neighbour lists are pruned to differ in direction, and the lists
 that a vector has in several clusters are united. Each vector then searches the
 blocks of its own cluster from their medoid, going on from every near copy it
-finds. A sample of the searches is audited by brute force; where they missed
-links, all pairs of that block are compared. Only counts and one edge for each
-linked vector leave a task, never the pairs.
+finds. A sample of the searches is audited by brute force, each by the share of
+its own links that it found; where they missed links, all pairs of that block
+are compared. Only counts and one edge for each linked vector leave a task,
+never the pairs.
 """
 
 from __future__ import annotations
@@ -142,8 +143,12 @@ def _links(graph: pa.Table, query: pa.Table, least: float) -> pa.Table:
         return within(vectors, flat, queries[some], place[some], medoid, min(WIDTH, len(ids)), loose)
 
     sample = np.random.default_rng(len(wanted)).permutation(len(wanted))[:AUDITED]
-    true = int((queries[sample] @ vectors.T >= loose).sum())
-    sound = len(search(sample)[0]) >= RECALL * true
+    real = queries[sample] @ vectors.T >= loose
+    itself = np.flatnonzero(place[sample] >= 0)
+    real[itself, place[sample][itself]] = False
+    q, v = search(sample)
+    true, found = real.sum(1), np.bincount(q[real[q, v]], minlength=len(sample))
+    sound = not true.any() or (found[true > 0] / true[true > 0]).mean() >= RECALL
     every = np.union1d(ids, wanted)
     as_node, as_query = np.searchsorted(every, ids), np.searchsorted(every, wanted)
     count, root = np.zeros(len(every), np.int64), np.arange(len(every))

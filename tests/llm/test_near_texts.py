@@ -61,6 +61,16 @@ def test_whole_table(spark, sf001):
     assert any(i != c for i, _, c in want)
 
 
+@pytest.mark.parametrize("chunk", [2, 512])
+def test_two_texts_under_one_id_have_the_links_of_each(spark, monkeypatch, chunk):
+    monkeypatch.setattr(near_texts, "CHUNK", chunk)
+    common = " ".join(f"c{i}" for i in range(8))
+    a, b = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    rows = [(1, f"{a} {common}"), (1, f"{b} {common}"), (2, f"{a} {common} x"), (3, f"{b} {common} y"), (4, common)]
+    out = near_duplicate_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in out) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_rows_without_id_and_empty_table(spark):
     rows = [(None, "a b c d"), (None, "a b c d"), (1, "a b c d"), (1, "a b c d")]
     df = spark.createDataFrame(rows, "doc_id long, text string")

@@ -103,7 +103,7 @@ def near_duplicate_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     heads = described.where("first is not null").groupBy("first", "second").agg(F.min("id").alias("head"))
     copies = described.where("first is not null").select("id", "first", "second").join(heads, ["first", "second"])
     sets = (described.where("grams is not null").join(heads, ["first", "second"]).where("id = head")
-            .select("id", "n", "prefixes", "grams"))
+            .select("id", "first", "second", "n", "prefixes", "grams"))
     links = _linked(sets, percent).union(copies.select("id", "head"))
     groups_ = connected_components(links)
     return (described.select("id", F.col("n").alias("n_shingles")).join(groups_, "id", "left")
@@ -125,7 +125,7 @@ def _linked(sets: DataFrame, percent: int) -> DataFrame:
     every = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
     hub = F.pmod(F.xxhash64("id", F.lit("hub")), F.ceil(F.col("chunks") * CHUNK / HUBS)) == 0
     first = blocks.withColumn("to", F.explode(F.when(hub, every).otherwise(F.array("chunk"))))
-    kind, columns = "id long, root long", ["id", "n", "prefixes", "grams"]
+    kind, columns = "id long, root long", ["id", "first", "second", "n", "prefixes", "grams"]
     edges = first.select("block", "to", *columns).groupBy("block", "to").applyInArrow(compare, kind).checkpoint()
 
     large = blocks.where("chunks > 1")
@@ -135,7 +135,7 @@ def _linked(sets: DataFrame, percent: int) -> DataFrame:
         "block", "id", F.coalesce("component", "id").alias("component"))
     main = (joined.groupBy("block", "component").count().groupBy("block")
             .agg(F.max_by("component", F.struct("count", "component")).alias("main")))
-    apart = joined.join(main, "block").where("component != main").select("id")
+    apart = joined.join(main, "block").where("component != main").select("id").distinct()
     apart = large.join(apart, "id").withColumn("some", F.col("chunk"))
     asking = apart.select("block", "some").distinct()
     both = (apart.withColumn("to", F.explode(every)).select("block", "some", "to", *columns)
@@ -144,9 +144,12 @@ def _linked(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _compare(table: pa.Table, percent: int) -> pa.Table:
-    """Link the sets of one task; sets of sets are bits of integers, so that each test is one operation."""
-    ids, first = np.unique(table["id"].to_numpy(), return_index=True)
-    table = table.take(pa.array(first))
+    """Link the sets of one task; sets of sets are bits of integers, so that each test is one operation.
+
+    An id can have several sets. A set that came twice is one.
+    """
+    keys, first = np.unique(np.stack([table[c].to_numpy() for c in ("id", "first", "second")], 1), axis=0, return_index=True)
+    ids, table = keys[:, 0], table.take(pa.array(first))
     size, prefixes = table["n"].to_pylist(), table["prefixes"].to_pylist()
     holders: list[dict[int, int]] = [{} for _ in range(ORDERS)]
     for i, orders in enumerate(prefixes):

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from vigil.llm.importance import kth_largest, select_by_importance
+from vigil.llm.importance import good_documents, kth_largest, select_by_importance
 
 
 def test_keeps_good_and_drops_bad_documents_that_it_was_not_fitted_on(spark, sf01):
@@ -14,6 +14,12 @@ def test_keeps_good_and_drops_bad_documents_that_it_was_not_fitted_on(spark, sf0
     assert share[1] > 0.97 and share[0] < 0.1
 
 
+def test_only_the_fit_is_limited(spark):
+    labels = spark.range(300).selectExpr("id as doc_id", "1 as quality", "0 as toxic")
+    rows = good_documents(labels, sample=20).collect()
+    assert sorted(r.good_id for r in rows) == list(range(300)) and sum(r.fit for r in rows) == 20
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c", 1), (2, None, 2), (3, "", 3), (None, "a b", 4), (1, "a b c", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, good int")

@@ -21,7 +21,7 @@ from vigil.llm.words import NOT_ALPHANUMERIC, byte_classes, find_words, mixed, p
 from vigil.sources.stage import shared_dir
 
 BITS = 16
-SAMPLE = 20_000        # labelled documents to fit on, and as many to calibrate with
+SAMPLE = 20_000        # labelled documents to fit on, at most; all others set the threshold
 MISSED = 0.005         # share of good documents that may score below the rest
 TEMPERATURE = 0.1      # weight of the noise
 TYPICAL = 100          # n-grams that every document counts as having, so that length does not matter
@@ -43,10 +43,11 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def good_documents(labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """At most ``2 * sample`` documents labelled good and not toxic: ``good_id``, ``fit`` (half true, half false)."""
+    """All documents labelled good and not toxic: ``good_id``, ``fit`` (true for half of them, at most ``sample``)."""
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null")
-    return (good.select(F.col("doc_id").cast("long").alias("good_id"), F.xxhash64("doc_id").alias("h")).distinct()
-            .orderBy("h").limit(2 * sample).select("good_id", (F.col("h") % 2 == 0).alias("fit")))
+    good = good.select(F.col("doc_id").cast("long").alias("good_id"), F.xxhash64("doc_id").alias("h")).distinct()
+    fit = good.where("h % 2 = 0").orderBy("h").limit(sample).select("good_id", F.lit(True).alias("fit"))
+    return good.join(F.broadcast(fit), "good_id", "left").select("good_id", F.coalesce("fit", F.lit(False)).alias("fit"))
 
 
 def log_ratios(docs: DataFrame, good: DataFrame) -> np.ndarray:
@@ -124,7 +125,8 @@ def select_by_importance(docs: DataFrame, labels: DataFrame, missed: float = MIS
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("draw")), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
     key = F.col("log_weight") - F.lit(temperature) * F.log(-F.log(uniform))
     scores = weighed.select("doc_id", "log_weight", key.alias("key")).checkpoint()
-    least = (scores.join(F.broadcast(good.where("not fit")), F.col("doc_id") == F.col("good_id"))
-             .agg(F.percentile("log_weight", F.lit(missed))).first()[0])
-    k = scores.where(F.col("log_weight") >= F.lit(least)).count() if least is not None else 0
+    held = scores.join(good.where("not fit"), F.col("doc_id") == F.col("good_id")).select("log_weight").checkpoint()
+    n = held.count()
+    least = kth_largest(held, "log_weight", n - int(missed * (n - 1))) if n else None
+    k = scores.where(F.col("log_weight") >= F.lit(least)).count() if n else 0
     return weighed.where(key >= F.lit(kth_largest(scores, "key", k))) if k else weighed

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from vigil.llm.bpe import decode_ids, encode_texts
 from vigil.llm.credentials import find_secrets
 from vigil.llm.importance import select_by_importance
+from vigil.llm.languages import identify_languages, learn_languages
 from vigil.llm.licenses import find_licenses
 from vigil.llm.near_texts import near_duplicate_texts
 from vigil.llm.near_vectors import near_duplicate_vectors
 from vigil.llm.nearest import nearest_neighbours
+from vigil.llm.negatives import hard_negatives
 from vigil.llm.packing import count_tokens, pack_documents
 from vigil.llm.passages import remove_repeated_passages
 from vigil.llm.urls import Rule, judge_urls, site_rule
+from vigil.llm.whitening import whiten
 
 SITES = (site_rule("allow", "com", "/"), site_rule("block", "example.com", "/en/"),
          site_rule("allow", "www.example.com", "/en/"), site_rule("block", "net", "/es/"),
@@ -104,3 +107,32 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the group of those that share nine tenths of their three-word shingles, link by link."""
     return near_duplicate_texts(_table(spark, folder, "documents").select("doc_id", "text"), size=3, percent=90)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight components with most variance, in standard deviations."""
+    entry = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")) + 100_000)
+    # NaN and infinity become NULL, and vectors with a NULL take no part
+    finite = F.transform("embedding", lambda x: F.when(~F.isnan(x) & (F.abs(x) != float("inf")), x))
+    vectors = _table(spark, folder, "embeddings").withColumn("embedding", finite)
+    return whiten(vectors.select("vec_id", entry))
+
+
+def hard_negative_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, rows of other labels that score almost as high as its five best positives.
+
+    One label in seven is moved on to the next, so that nearly equal vectors
+    also stand on different sides.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding", label.alias("label"))
+    return hard_negatives(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labels of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    languages = learn_languages(docs.where("not held_out").select("text", "lang"))
+    return identify_languages(docs.drop("lang"), languages).select(
+        "doc_id", "held_out", F.col("language").alias("lang_pred"), "score")

@@ -21,7 +21,7 @@ from vigil.functions.text import to_int
 from vigil.operators.analytics import approx_quantiles, union_all
 from vigil.operators.quality import code_counts, quality_matrix, top_flags
 from vigil.operators.quality import flag_value_pairs as failing_values
-from vigil.plans.aviation import reports
+from vigil.plans.aviation import network, reports
 from vigil.plans.aviation.cleaning import (
     clean_airports,
     clean_flights,
@@ -306,6 +306,11 @@ def flight_delay_by_carrier_month(spark: SparkSession, base_dir: str) -> DataFra
     return reports.delay_by_carrier_month(_saved(spark, base_dir, "flight_star", flight_star))
 
 
+def flight_late_aircraft(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Late departures with the delay that their plane brought along."""
+    return network.late_aircraft(clean_flights(load_raw(spark, base_dir, "flights", spread=True), air_time=False))
+
+
 # ---------------------------------------------------------------- keys and identity
 
 # Flags that say whether a row can be identified, in the order in which reasons are listed.

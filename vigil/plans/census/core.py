@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.rules import Flag
@@ -134,6 +134,7 @@ def weighted_tallies(prepared: DataFrame) -> DataFrame:
     return tallies.select("characteristic", "value", "n_rows", "population",
                           F.try_divide("population", total).alias("share"), "high_earner_share")
 
+
 def rake_weights(people: DataFrame, weight: str, margins: Mapping[str, Mapping[str, float]],
                  tolerance: float = 1e-9, most_passes: int = 1000) -> DataFrame:
     """``people`` with ``raked_weight``, whose totals match every margin.
@@ -167,3 +168,33 @@ def rake_weights(people: DataFrame, weight: str, margins: Mapping[str, Mapping[s
         [(*cell, f) for cell, f in factor.items()], ", ".join(f"`{k}` string" for k in keys) + ", __factor double")
     joined = people.join(F.broadcast(table), keys, "left")
     return joined.select(*people.columns, (F.col(weight) * F.col("__factor")).alias("raked_weight"))
+
+
+# ---------------------------------------------------------------- earnings compared like with like
+
+def earnings_gap(prepared: DataFrame) -> DataFrame:
+    """Weighted share of high earners by sex in each education and occupation, and over all for an equal mix.
+
+    The rows of level ``group`` compare women and men of one education and
+    occupation; NULL and ``?`` are groups of their own. The row of level ``all``
+    weighs each group's shares with its part of the population of both sexes, so
+    that it shows what is left of the gap if both had the same education and jobs.
+    Groups without people of one sex have no gap and stay out of it.
+    """
+    weight, high = F.col("fnlwgt").cast("bigint"), F.regexp_replace("income", r"\.$", "") == HIGH_INCOME
+    people = prepared.where(F.col("sex").isin("Female", "Male") & F.col("income").isNotNull())
+
+    def share(sex: str) -> Column:
+        of_sex = F.col("sex") == sex
+        return F.try_divide(F.sum(F.when(of_sex & high, weight).when(of_sex, 0)), F.sum(F.when(of_sex, weight)))
+
+    groups = people.groupBy("education", "occupation").agg(
+        share("Female").alias("female_share"), share("Male").alias("male_share"), F.sum(weight).alias("people"))
+    gap = F.col("male_share") - F.col("female_share")
+    compared = F.when(gap.isNotNull(), F.col("people"))
+    mixed = groups.select("education", "occupation", "female_share", "male_share", gap.alias("gap"),
+                          F.try_divide(compared, F.sum(compared).over(Window.partitionBy())).alias("mix_share"))
+    overall = mixed.agg(*[F.sum(F.col("mix_share") * F.col(c)).alias(c) for c in ("female_share", "male_share", "gap")],
+                        F.max(F.when(F.col("gap").isNotNull(), 1.0)).alias("mix_share"))
+    return mixed.select(F.lit("group").alias("level"), "*").unionByName(
+        overall.select(F.lit("all").alias("level"), "*"), allowMissingColumns=True)

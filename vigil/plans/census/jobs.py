@@ -61,3 +61,7 @@ def census_weight_raking(spark: SparkSession, base_dir: str) -> DataFrame:
 def census_weighted_tallies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated population and share of high earners for each value of each characteristic."""
     return core.weighted_tallies(_prepared(spark, base_dir))
+
+
+def census_earnings_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return core.earnings_gap(_prepared(spark, base_dir))

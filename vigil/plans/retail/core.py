@@ -8,7 +8,7 @@ from binary rounding.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.rules import Flag
@@ -242,3 +242,41 @@ def bought_together(sales: DataFrame, percent: int = 2) -> DataFrame:
         "code_a", "code_b", "n_baskets", (F.col("n_baskets") / F.col("n_a")).alias("confidence_ab"),
         (F.col("n_baskets") / F.col("n_b")).alias("confidence_ba"),
         (F.col("n_baskets") / F.col("n_a") / (F.col("n_b") / F.lit(total))).alias("lift"))
+
+
+# ---------------------------------------------------------------- prices and loyalty
+
+def price_changes(sales: DataFrame) -> DataFrame:
+    """Each change of a product's usual price, with the units sold at the old and at the new one.
+
+    The usual price of a month is the one on most lines, the lowest on ties, so
+    a single bulk discount is no change. Lines are counted per product, month and
+    price first; the windows see only one row per product and month.
+    """
+    lines = drop_cancellations(sales).where((F.col("Quantity") > 0) & (F.col("UnitPrice") > 0)
+                                            & F.col("StockCode").isNotNull() & F.col("InvoiceDate").isNotNull())
+    priced = lines.groupBy("StockCode", F.trunc("InvoiceDate", "month").alias("month"), "UnitPrice").agg(
+        F.count("*").alias("n"), F.sum("Quantity").alias("units"), F.min(F.to_date("InvoiceDate")).alias("first"))
+    usual = F.max(F.struct("n", (-F.col("UnitPrice")).alias("minus_price"), "first"))
+    months = priced.groupBy("StockCode", "month").agg(usual.alias("usual"), F.sum("units").alias("units")).select(
+        "StockCode", "month", (-F.col("usual.minus_price")).cast(PRICE_TYPE).alias("price"), F.col("usual.first").alias("first"), "units")
+    in_order = Window.partitionBy("StockCode").orderBy("month")
+    changed = F.coalesce(F.col("price") != F.lag("price").over(in_order), F.lit(True))
+    runs = (months.withColumn("changed", changed).withColumn("run", F.count_if("changed").over(in_order))
+            .groupBy("StockCode", "run").agg(F.min("first").alias("change_date"), F.min("price").alias("price"),
+                                             F.sum("units").cast("bigint").alias("units")))
+    by_run = Window.partitionBy("StockCode").orderBy("run")
+    return runs.select("StockCode", "change_date", F.lag("price").over(by_run).alias("old_price"), F.col("price").alias("new_price"),
+                       F.lag("units").over(by_run).alias("units_before"), F.col("units").alias("units_after"),
+                       "run").where(F.col("run") > 1).drop("run")
+
+
+def customer_cohorts(sales: DataFrame) -> DataFrame:
+    """Customers by month of first purchase, and how many of them bought again so many months later."""
+    bought = drop_cancellations(sales).where(F.col("CustomerID").isNotNull() & F.col("InvoiceDate").isNotNull())
+    months = bought.select("CustomerID", F.trunc("InvoiceDate", "month").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("CustomerID"))
+    counts = months.withColumn("first_month", first).groupBy(
+        "first_month", F.months_between("month", "first_month").cast("int").alias("months_later")).agg(F.count("*").alias("n_customers"))
+    everyone = F.max(F.when(F.col("months_later") == 0, F.col("n_customers"))).over(Window.partitionBy("first_month"))
+    return counts.withColumn("share", F.col("n_customers") / everyone)

@@ -86,3 +86,11 @@ def retail_cancellation_match(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def retail_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     return core.bought_together(_sales(spark, base_dir))
+
+
+def retail_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return core.price_changes(_sales(spark, base_dir))
+
+
+def retail_customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return core.customer_cohorts(_sales(spark, base_dir))

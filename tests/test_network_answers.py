@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import math
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
-from vigil.plans.aviation.network import late_aircraft
+import pytest
+from raw_tables import data_root
+
+from vigil.operators.fitting import robust_line
+from vigil.operators.nearest import nearest_other
+from vigil.operators.similar_names import close_pairs
+from vigil.plans.aviation import jobs as aviation
+from vigil.plans.aviation.network import earliest_arrivals, late_aircraft
 from vigil.plans.census.core import earnings_gap
 from vigil.plans.retail.core import customer_cohorts, price_changes
 
@@ -52,3 +61,82 @@ def test_earnings_gap_for_an_equal_mix(spark):
     assert got == {("group", "BA", "Sales"): (0.25, 0.5, 0.25, 0.8), ("group", None, "?"): (0.0, 1.0, 1.0, 0.2),
                    ("group", "MA", "Sales"): (None, 1.0, None, None), ("all", None, None): (0.2, 0.6000000000000001, 0.4, 1.0)}
     assert [tuple(r) for r in earnings_gap(people.where("sex = 'Male'")).where("level = 'all'").collect()] == [("all",) + (None,) * 6]
+
+
+def miles(a: tuple, b: tuple) -> float:
+    (p, q), (r, s) = (map(math.radians, x) for x in (a, b))
+    h = math.sin((r - p) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((s - q) / 2) ** 2
+    return 2 * 3958.8 * math.asin(min(1.0, math.sqrt(h)))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_nearest_airport_against_all_pairs(spark, scale):
+    places: dict[str, set] = {}
+    for r in aviation.airport_cleaning(spark, f"{data_root()}/{scale}").collect():
+        if r.faa and r.lat is not None and r.lon is not None and abs(r.lat) <= 90 and abs(r.lon) <= 180:
+            places.setdefault(r.faa, set()).add((r.lat, r.lon))
+    got = {r.faa: r for r in aviation.airport_nearest_alternate(spark, f"{data_root()}/{scale}").collect()}
+    assert got.keys() == places.keys()
+    for faa, here in places.items():
+        away = {o: min(miles(a, b) for a in here for b in there) for o, there in places.items() if o != faa}
+        least = min(away.values())
+        assert got[faa].nearest_faa == min(o for o, d in away.items() if d <= least + 0.001)
+        assert math.isclose(got[faa].distance_miles, least, abs_tol=1e-6)
+
+
+def test_nearest_place_across_the_date_line_the_poles_and_the_globe(spark):
+    rows = [("A", 0.0, 179.9), ("B", 0.0, -179.9), ("B", 50.0, 50.0), ("C", 89.9, 10.0), ("D", 89.9, -170.0), ("E", -60.0, 0.0),
+            ("F", 0.0, 179.9), ("G", 0.0, 179.9), ("F", 0.0, 179.9), ("H", None, 0.0)]
+    df = spark.createDataFrame(rows, "key string, lat double, lon double")
+    got = {r.key: (r.nearest, r.miles) for r in nearest_other(df).collect()}
+    assert {k: v[0] for k, v in got.items()} == {"A": "F", "B": "A", "C": "D", "D": "C", "E": "B", "F": "A", "G": "A"}
+    assert got["A"][1] == 0 and math.isclose(got["C"][1], miles((89.9, 10), (89.9, -170)))
+    assert math.isclose(got["E"][1], miles((-60, 0), (50, 50)))
+    assert [tuple(r) for r in nearest_other(df.where("key = 'A'")).collect()] == [("A", None, None)]
+
+
+def test_close_texts_against_all_pairs(spark):
+    rng = random.Random(4)
+    texts = {"".join(rng.choice("abé") for _ in range(rng.randrange(9))) for _ in range(120)} | {"a" * 300, "a" * 301, "b" + "a" * 300}
+
+    def edits(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    want = {(frozenset((a, b)), n) for a in texts for b in texts if a < b and abs(len(a) - len(b)) < 3 and (n := edits(a, b)) <= 2}
+    got = [(frozenset((r.a, r.b)), r.edits) for r in close_pairs(spark.createDataFrame([(t,) for t in texts], "t string")).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
+def test_earliest_arrivals(spark):
+    def leg(origin, dest, hour, minute, air, day=1):
+        return (origin, dest, at(hour, minute, day), air)
+
+    # C is reached at 12:00 by three flights or by two, over a later arrival in B
+    rows = [leg("P", "A", 8, 0, 60), leg("A", "B", 9, 0, 30), leg("P", "B", 8, 0, 120), leg("B", "C", 10, 0, 120), leg("B", "C", 11, 0, 61),
+            leg("C", "D", 22, 0, 180), leg("D", "P", 23, 0, 5), leg("P", "A", 8, 0, 60), leg("Z", "A", 1, 0, 5), leg("P", None, 8, 0, 5),
+            leg("P", "Q", 9, 0, None), leg("P", "E", 9, 0, 15, 2), leg("E", "F", 10, 15, 10, 2), leg("E", "G", 10, 14, 10, 2)]
+    flights = spark.createDataFrame(rows, "origin string, dest string, dep_datetime timestamp_ntz, air_time int")
+    airports = spark.createDataFrame([("P", 0.0), ("A", 0.0), ("B", 0.0), ("C", 0.0), ("D", None), ("E", 1.0), ("Z", 0.0), ("P", 0.0), ("P", None)],
+                                     "faa string, tz double")
+    got = sorted(map(tuple, earliest_arrivals(flights, airports, "P").collect()))
+    first, second = date(2022, 5, 1), date(2022, 5, 2)
+    assert got == [(first, "A", at(9), 1), (first, "B", at(9, 30), 2), (first, "C", at(12), 2), (first, "D", at(1, 0, 2), 3),
+                   (second, "E", at(9, 15, 2), 1), (second, "F", at(9, 25, 2), 2)]
+
+
+def test_line_that_gross_errors_hardly_bend(spark):
+    rng = random.Random(1)
+    points = [(x, 20 + x // 8 + rng.randrange(-6, 7)) for x in range(50, 3000, 7)] + [(x, 490) for x in range(60, 900, 9)]
+    at_zero, slope = robust_line(spark.createDataFrame(points, "`a.b` int, y int"), 10)
+
+    def cost(a: float, b: float) -> float:
+        return sum(d * d if d <= 10 else 20 * d - 100 for d in (abs(y - a - b * x) for x, y in points))
+
+    best = cost(at_zero, slope)
+    assert all(cost(at_zero + da, slope + db) >= best for da in (-0.01, 0, 0.01) for db in (-1e-5, 0, 1e-5))
+    assert robust_line(spark.createDataFrame([(1, 2), (1, 5), (None, 3)], "x int, y int"), 10) is None

@@ -21,6 +21,7 @@ from vigil.functions.text import to_int
 from vigil.operators.analytics import approx_quantiles, union_all
 from vigil.operators.quality import code_counts, quality_matrix, top_flags
 from vigil.operators.quality import flag_value_pairs as failing_values
+from vigil.operators.similar_names import spelling_variants
 from vigil.plans.aviation import network, reports
 from vigil.plans.aviation.cleaning import (
     clean_airports,
@@ -311,6 +312,29 @@ def flight_late_aircraft(spark: SparkSession, base_dir: str) -> DataFrame:
     return network.late_aircraft(clean_flights(load_raw(spark, base_dir, "flights", spread=True), air_time=False))
 
 
+def airport_nearest_alternate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each airport's flights can be diverted to first."""
+    return network.nearest_alternates(clean_airports(load_raw(spark, base_dir, "airports")))
+
+
+def flight_earliest_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each day, how soon every airport can be reached from Portland."""
+    return network.earliest_arrivals(clean_flights(load_raw(spark, base_dir, "flights", spread=True)),
+                                     clean_airports(load_raw(spark, base_dir, "airports")), "PDX")
+
+
+def flight_air_time_misfits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flights whose air time doesn't fit their distance."""
+    return network.air_time_misfits(flag_flights(load_raw(spark, base_dir, "flights", spread=True)))
+
+
+def name_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spellings of plane makers and airports that probably mean the same, as suggestions for the cleaning rules."""
+    return union_all(*[
+        spelling_variants(load_raw(spark, base_dir, table).select(column)).select(F.lit(column).alias("field"), "*")
+        for table, column in (("planes", "manufacturer"), ("airports", "name"))])
+
+
 # ---------------------------------------------------------------- keys and identity
 
 # Flags that say whether a row can be identified, in the order in which reasons are listed.

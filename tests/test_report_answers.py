@@ -76,3 +76,31 @@ def test_report(spark, name):
     star = spark.createDataFrame(ROWS, ", ".join(f"{c} {t}" for c, t in COLUMNS.items()))
     found = [tuple(r) for r in FLIGHT_REPORTS[name](star).collect()]
     assert sorted(found, key=str) == sorted(ANSWERS[name], key=str)
+
+
+# The same reports with their options.
+VARIANTS = [
+    ("largest_altitude_drop", {"no_drop": 0}, [("JFK", "PDX", 20), ("PDX", "SEA", 20), ("PDX", "JFK", 0), (None, "XXX", 0)]),
+    ("mean_delay", {"on_time": True}, [("dep", 24), ("arr", 17)]),
+    ("mean_delay_by_regions", {"on_time": True}, [
+        ("dep", "W", "W", 10), ("dep", "W", "E", 75), ("dep", None, None, 0), ("arr", "W", "W", 0), ("arr", "W", "E", 61),
+        ("arr", "E", "W", 20), ("arr", None, None, 0)]),
+    ("total_delay_by_year", {"on_time": True}, [("dep", 2021, 20), ("dep", 2022, 75), ("dep", None, 0), ("arr", 2021, 0),
+                                                ("arr", 2022, 81), ("arr", None, 0)]),
+    ("mean_air_time_by_region", {"whole": True}, [("origin", "W", 127), ("origin", "E", None), ("origin", None, 50),
+                                                  ("dest", "W", 40), ("dest", "E", 301), ("dest", None, 50)]),
+]
+
+
+@pytest.mark.parametrize(("name", "options", "answer"), VARIANTS)
+def test_report_with_options(spark, name, options, answer):
+    star = spark.createDataFrame(ROWS, ", ".join(f"{c} {t}" for c, t in COLUMNS.items()))
+    assert sorted(map(tuple, FLIGHT_REPORTS[name](star, **options).collect()), key=str) == sorted(answer, key=str)
+
+
+def test_whole_minutes_are_rounded_up(spark):
+    star = spark.createDataFrame([("W", "W", 1, 1), ("W", "W", 2, 1), ("W", "W", 1, 1)],
+                                 "origin_region string, dest_region string, flights_dep_delay int, flights_arr_delay int")
+    delays = {whole: FLIGHT_REPORTS["mean_delay_by_regions"](star, whole=whole).where("kind = 'dep'").first().mean_delay
+              for whole in (False, True)}
+    assert delays == {False: 1.33, True: 2}

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.rules import Flag, first_failing
+from vigil.functions.rules import Flag
 from vigil.operators.analytics import value_counts
 
 FAMILIES = ("M", "F", "I", "S", "T")
@@ -24,19 +24,16 @@ def add_flags(df: DataFrame, flags: Sequence[Flag]) -> DataFrame:
     return df.select(*[F.col(c) for c in df.columns], *[f.column() for f in flags])
 
 
-def custom_flag(df: DataFrame, name: str, rule: Callable[[Column], Column] | Sequence,
-                source: str | None = None) -> DataFrame:
-    """Add flag ``name`` from user rules.
+def custom_flag(df: DataFrame, name: str, columns: Sequence[str], rule: Callable[..., str | None]) -> DataFrame:
+    """``df`` and the flag ``name``, which holds what ``rule`` returns for the row's values of ``columns``.
 
-    ``rule`` is either a function mapping the source column to a code column,
-    or a sequence of ``(code, predicate)`` pairs compiled to one ``CASE``.
-    Both stay built-in expressions, so the flag runs inside generated code.
+    ``rule`` is any Python function that takes as many values and returns a code
+    or None; it must not depend on other rows. It gets the values as they are,
+    NULL as None. Rows reach it in Arrow batches. Use this for rules that column
+    expressions cannot state; for others :class:`Flag` is much faster. A column
+    called ``name`` is replaced.
     """
-    if callable(rule):
-        expr = rule(F.col(source)) if source is not None else rule(None)
-    else:
-        expr = first_failing(rule)
-    return df.withColumn(name, expr.cast("string"))
+    return df.withColumn(name, F.udf(rule, "string", useArrow=True)(*[F.col(f"`{c}`") for c in columns]))
 
 
 def flag_columns(df: DataFrame, marker: str = "qa_") -> list[str]:

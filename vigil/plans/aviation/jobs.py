@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from vigil import __version__
 from vigil.functions.text import to_int
 from vigil.operators.analytics import approx_quantiles, union_all
-from vigil.operators.quality import code_counts, quality_matrix, top_flags
+from vigil.operators.quality import code_counts, custom_flag, quality_matrix, top_flags
 from vigil.operators.quality import flag_value_pairs as failing_values
 from vigil.operators.similar_names import spelling_variants
 from vigil.plans.aviation import network, reports
@@ -29,6 +30,7 @@ from vigil.plans.aviation.cleaning import (
     clean_planes,
     flight_departure_text as _departure_text,
 )
+from vigil.plans.aviation.master import master_records
 from vigil.plans.aviation.quality import flag_airports, flag_flights, flag_planes
 from vigil.plans.aviation.star import flight_star as _star
 from vigil.plans.aviation.star import quality_star
@@ -131,6 +133,17 @@ def most_out_of_range_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_flags(matrix_of(spark, base_dir), "n_i", 5)
 
 
+def missing(text: str | None) -> str | None:
+    """The code M for NULL or empty text."""
+    return None if text else "M"
+
+
+def user_quality_flag(spark: SparkSession, base_dir: str, table: str = "airports", flag: str = "qa_name",
+                      columns: Sequence[str] = ("name",), rule: Callable[..., str | None] = missing) -> DataFrame:
+    """A raw table with a flag from the caller's own function; see :func:`vigil.operators.quality.custom_flag`."""
+    return custom_flag(load_raw(spark, base_dir, table, spread=True), flag, columns, rule)
+
+
 # ---------------------------------------------------------------- cleaning jobs
 
 def airport_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -390,6 +403,18 @@ def aviation_key_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return union_all(*found)
 
 
+def aviation_master_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One record per airport and plane, settled from all rows with its key; the merged tables are saved for cleaning."""
+    out = []
+    for table, key, build in (("airports", "faa", airport_quality_flags), ("planes", "tailnum", plane_quality_flags)):
+        merged = save_and_reload(spark, master_records(_saved(spark, base_dir, f"{table}_flagged", build), key),
+                                 dataset_stage(spark, base_dir, f"{table}_settled"))
+        save_and_reload(spark, merged.select("record.*"), dataset_stage(spark, base_dir, f"{table}_merged"))
+        out.append(merged.select(F.lit(table).alias("table_name"), F.col("record")[key].alias("key_value"),
+                                 F.array("record.*").alias("record"), "n_rows", "n_conflicts"))
+    return union_all(*out)
+
+
 # ---------------------------------------------------------------- end to end
 
 def aviation_batch_refresh(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -51,33 +51,48 @@ def airports_per_region(star: DataFrame) -> DataFrame:
     return names.groupBy("side", "region").agg(F.count("name").alias("n_airports"))
 
 
-def largest_altitude_drop(star: DataFrame, k: int = 5) -> DataFrame:
+def largest_altitude_drop(star: DataFrame, k: int = 5, no_drop: int | None = None) -> DataFrame:
+    """Routes by how much lower the destination lies; ``no_drop`` stands for routes that are level, rise or are unknown."""
     drop = F.col("origin_alt") - F.col("dest_alt")
     routes = star.select(
         F.col("flights_origin").alias("origin"), F.col("flights_dest").alias("dest"),
-        F.when(drop > 0, drop).alias("altitude_drop"),
+        F.when(drop > 0, drop).otherwise(F.lit(no_drop)).alias("altitude_drop"),
     ).distinct()
     return top_k(routes, ranking_order("altitude_drop", ["origin", "dest"]), k)
 
 
-def mean_delay(star: DataFrame) -> DataFrame:
-    """Two rows (dep, arr): ceiling of the mean positive delay, NULL when there is none."""
+def _late(delay: Column, on_time: bool) -> Column:
+    """Late flights only, or also those exactly ``on_time``; early ones never."""
+    return delay >= 0 if on_time else delay > 0
+
+
+def mean_delay(star: DataFrame, on_time: bool = False) -> DataFrame:
+    """Two rows (dep, arr): ceiling of the mean positive delay, NULL when there is none.
+
+    With ``on_time`` flights without delay count too, as 0.
+    """
     dep, arr = F.col("flights_dep_delay"), F.col("flights_arr_delay")
-    one = star.agg(ceil_mean(F.when(dep > 0, dep), "dep"), ceil_mean(F.when(arr > 0, arr), "arr"))
+    one = star.agg(ceil_mean(F.when(_late(dep, on_time), dep), "dep"), ceil_mean(F.when(_late(arr, on_time), arr), "arr"))
     return one.select(F.inline(F.array(
         F.struct(F.lit("dep").alias("kind"), F.col("dep").alias("mean_delay")),
         F.struct(F.lit("arr").alias("kind"), F.col("arr").alias("mean_delay")),
     )))
 
 
-def mean_delay_by_regions(star: DataFrame) -> DataFrame:
-    long = _by_kind(star, F.col("origin_region"), F.col("dest_region")).where(F.col("delay") > 0)
-    return long.groupBy("kind", "origin_region", "dest_region").agg(
-        rounded_mean("delay", "mean_delay"))
+def _mean(column: str, name: str, whole: bool) -> Column:
+    """Mean to two places, or the ``whole`` number above it."""
+    return ceil_mean(column, name) if whole else rounded_mean(column, name)
+
+
+def mean_delay_by_regions(star: DataFrame, on_time: bool = False, whole: bool = False) -> DataFrame:
+    """Mean delay of late flights between regions; see :func:`mean_delay` for ``on_time``."""
+    long = _by_kind(star, F.col("origin_region"), F.col("dest_region")).where(_late(F.col("delay"), on_time))
+    return long.groupBy("kind", "origin_region", "dest_region").agg(_mean("delay", "mean_delay", whole))
 
 
-def total_delay_by_year(star: DataFrame) -> DataFrame:
-    long = _by_kind(star, _year()).where(F.col("delay") > 0)
+def total_delay_by_year(star: DataFrame, on_time: bool = False) -> DataFrame:
+    """Delay per kind and year; with ``on_time`` a year without any delay has a row too."""
+    long = _by_kind(star, _year()).where(_late(F.col("delay"), on_time))
     return long.groupBy("kind", "year").agg(F.sum("delay").cast("bigint").alias("total_delay"))
 
 
@@ -93,9 +108,10 @@ def mean_air_time(star: DataFrame) -> DataFrame:
     return star.agg(ceil_mean("flights_air_time", "mean_air_time"))
 
 
-def mean_air_time_by_region(star: DataFrame) -> DataFrame:
+def mean_air_time_by_region(star: DataFrame, whole: bool = False) -> DataFrame:
+    """Mean air time to two places, or the ``whole`` number of minutes above it."""
     long = _by_side(star, F.col("flights_air_time"))
-    return long.groupBy("side", "region").agg(rounded_mean("flights_air_time", "mean_air_time"))
+    return long.groupBy("side", "region").agg(_mean("flights_air_time", "mean_air_time", whole))
 
 
 def mean_air_time_by_route(star: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.numeric import ceil_ratio, floor_div, round_half_up_ratio
 from vigil.operators import (argmax_column, attach_group_stat, correlate, exact_lower_median,
-                             quality_matrix, share_of_total, summary_statistics, top_per_group)
+                             flag_families, quality_matrix, share_of_total, summary_statistics, top_per_group)
 from vigil.operators.columns import prefix_columns, sentinel_to_null, trim_strings
 
 
@@ -111,3 +111,11 @@ def test_column_helpers(spark):
     assert trim_strings(df).first().s == "a"
     assert [r.s for r in sentinel_to_null(df).collect()] == [" a ", None]
     assert prefix_columns(df, "p_").columns == ["p_s", "p_n", "p_t"]
+
+
+def test_flag_families_keep_other_codes(spark):
+    df = spark.createDataFrame([("MY", "FO", "x"), ("TR", "C", "MY"), (None, "", None)], "qa_a string, qa_b string, c string")
+    families = flag_families(df)
+    assert [tuple(r) for r in families.collect()] == [("M", "F", "x"), ("T", "C", "MY"), (None, "", None)]
+    matrix = {r.flag: tuple(r)[1:] for r in quality_matrix(df).collect()}
+    assert matrix == {"qa_a": (1, 0, 0, 0, 1, 1, 0), "qa_b": (0, 1, 0, 0, 0, 0, 2)}

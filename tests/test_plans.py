@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
+from pyspark.sql import functions as F
+
+from vigil.operators.joins import is_small
 from vigil.plans.aviation import jobs as aviation
 from vigil.plans.aviation.cleaning import clean_flights
 from vigil.plans.aviation.quality import flag_flights
@@ -62,8 +67,32 @@ def test_generated_methods_are_small_enough_to_be_compiled(spark, sf0001):
     flights = load_raw(spark, sf0001, "flights")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        for df in (flag_flights(flights), clean_flights(flights), clean_flights(flights, air_time=False)):
+        for df in (flag_flights(flights), clean_flights(flights), clean_flights(flights, air_time=False),
+                   aviation.star_of(spark, sf0001, air_time=True), aviation.matrix_of(spark, sf0001)):
             stages = debug.codegenStringSeq(df._jdf.queryExecution().executedPlan())
             assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def jobs_started(spark, build) -> int:
+    """Spark jobs that run while ``build`` makes a plan."""
+    group = uuid4().hex
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        build()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_reports_run_few_jobs_before_their_own(spark, sf0001):
+    assert jobs_started(spark, lambda: aviation.flights_by_season(spark, sf0001)) <= 3
+    assert jobs_started(spark, lambda: aviation.mean_seats_by_route(spark, sf0001)) <= 3
+    assert jobs_started(spark, lambda: aviation.mean_air_time(spark, sf0001)) <= 6  # route means are computed before
+
+
+def test_size_check_counts_bytes_and_rows(spark):
+    df = spark.range(100).select("id", F.lit("x" * 3500).alias("text"))
+    assert is_small(df, 400) and not is_small(df, 399) and is_small(df.select("id"), 100) and not is_small(df.select("id"), 99)
+    assert is_small(df.where("false"), 0)

@@ -22,7 +22,7 @@ from vigil.operators.columns import (
     trim_strings,
 )
 from vigil.operators.enrich import argmax_column
-from vigil.operators.joins import attach_group_stat, left_join_dimension, size_checked_broadcast
+from vigil.operators.joins import attach_group_stat, own_stage, size_checked_broadcast
 from vigil.operators.quality import (
     add_flags,
     code_counts,
@@ -38,7 +38,7 @@ __all__ = [
     "attach_group_stat", "ceil_mean", "code_counts", "correlate",
     "custom_flag", "exact_lower_median",
     "flag_families", "flag_value_pairs",
-    "left_join_dimension", "pearson", "prefix_columns", "quality_matrix",
+    "own_stage", "pearson", "prefix_columns", "quality_matrix",
     "ranking_order", "rounded_mean", "sentinel_to_null", "share_of_total",
     "size_checked_broadcast", "summary_statistics", "top_flags",
     "top_k", "top_per_group", "trim_strings", "union_all", "unpivot_measures",

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from vigil.functions.rules import Flag
 from vigil.operators.analytics import value_counts
+from vigil.operators.joins import own_stage
 
 FAMILIES = ("M", "F", "I", "S", "T")
+_NO_CODE = "\0"
 
 
 def add_flags(df: DataFrame, flags: Sequence[Flag]) -> DataFrame:
@@ -55,26 +57,21 @@ def flag_families(df: DataFrame, marker: str = "qa_") -> DataFrame:
 def quality_matrix(df: DataFrame, flags: Sequence[str] | None = None) -> DataFrame:
     """Per flag: rows whose code starts M, F, I, S, T; NULL rows; any other code.
 
-    Most rows fail few rules, so the combinations of code families are far
-    fewer than the rows. They are counted first, and only the counts are
-    spread over the flags.
+    Only the first letter of a code matters, so a row's flags become one short
+    text. Most rows fail few rules, so these texts are far fewer than the rows. They
+    are counted first, and only the counts are spread over the flags.
     """
     flags = list(flags) if flags is not None else flag_columns(df)
-    combinations = value_counts(flag_families(df.select(*flags)), flags, "rows")
-    pairs = F.array(*[F.struct(F.lit(f).alias("flag"), F.col(f).alias("family")) for f in flags])
-    long = combinations.select("rows", F.inline(pairs))
-    family = F.col("family")
-    fam_key = (F.when(family.isNull(), F.lit("null"))
-               .when(family.isin(*FAMILIES), F.lower(family)).otherwise(F.lit("other")))
-    counts = long.groupBy("flag", fam_key.alias("fam")).agg(F.sum("rows").alias("n"))
-    names = [fam.lower() for fam in FAMILIES] + ["null", "other"]
-    wide = counts.groupBy("flag").agg(*[
-        F.coalesce(F.sum(F.when(F.col("fam") == nm, F.col("n"))), F.lit(0)).cast("bigint").alias(f"n_{nm}")
-        for nm in names])
+    letters = F.concat(*[F.rpad(F.coalesce(F.col(f), F.lit(_NO_CODE)), 1, " ") for f in flags])
+    rows = value_counts(own_stage(df.select(*flags)).select(letters.alias("letters")), ["letters"], "rows")
+    pairs = F.array(*[F.struct(F.lit(f).alias("flag"), F.substring("letters", i, 1).alias("letter")) for i, f in enumerate(flags, 1)])
+    counts = rows.select("rows", F.inline(pairs)).groupBy("flag").agg(
+        *[F.sum(F.when(F.col("letter") == letter, F.col("rows"))).alias(f"n_{name}") for name, letter in
+          [*[(f.lower(), f) for f in FAMILIES], ("null", _NO_CODE)]],
+        F.sum(F.when(~F.col("letter").isin(*FAMILIES, _NO_CODE), F.col("rows"))).alias("n_other"))
     listed = df.sparkSession.createDataFrame([(f,) for f in flags], "flag string")
-    return (listed.join(wide, "flag", "left")
-            .select("flag", *[F.coalesce(F.col(f"n_{nm}"), F.lit(0)).cast("bigint").alias(f"n_{nm}")
-                              for nm in names]))
+    return listed.join(counts, "flag", "left").select(
+        "flag", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts.columns if c != "flag"])
 
 
 def top_flags(matrix: DataFrame, count_col: str, k: int = 5) -> DataFrame:

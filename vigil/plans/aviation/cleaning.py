@@ -123,9 +123,9 @@ def clean_planes(planes: DataFrame) -> DataFrame:
     # NULL year: minimum year of the same (maker, model), else of the same maker, using
     # names as read and years after the placeholder repair. NULL keys match nothing.
     with_model = attach_group_stat(typed, ["manufacturer", "model"],
-                                   [F.min("year").alias("__min_model")])
+                                   [F.min("year").alias("__min_model")], save=False)
     with_maker = attach_group_stat(with_model, ["manufacturer"],
-                                   [F.min("year").alias("__min_maker")])
+                                   [F.min("year").alias("__min_maker")], save=False)
     year = F.coalesce(F.col("year"), F.col("__min_model"), F.col("__min_maker"))
     type_code = None
     for name, code in PLANE_TYPE_CODES:

@@ -1,7 +1,7 @@
 """The wide flight table: each flight with its origin, destination and plane.
 
 Airports and planes are reference tables that grow far slower than flights,
-so after a row-count check each is broadcast and the fact side is never
+so after a size check each is broadcast and the fact side is never
 shuffled for the join. Beyond the bound the join falls back to a sort-merge
 join, where adaptive execution splits the skewed partitions (one origin
 carries a tenth of all flights).
@@ -13,27 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.operators.columns import prefix_columns
-from vigil.operators.joins import DEFAULT_BROADCAST_ROWS, left_join_dimension
+from vigil.operators.joins import DEFAULT_BROADCAST_KB, own_stage, size_checked_broadcast
 
 
 def join_roles(flights: DataFrame, airports: DataFrame, planes: DataFrame,
-               flights_prefix: str = "flights_",
-               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+               flights_prefix: str = "flights_", max_broadcast_kb: int = DEFAULT_BROADCAST_KB) -> DataFrame:
     """Left-join prefixed flights to airports as origin and destination and to planes.
 
     Equality is exact; NULL keys match nothing; several matches give several
     rows; unmatched flights keep one row with NULLs on that side.
     """
-    f = prefix_columns(flights, flights_prefix)
-    origin = prefix_columns(airports, "origin_")
-    dest = prefix_columns(airports, "dest_")
-    plane = prefix_columns(planes, "planes_")
-    out = left_join_dimension(f, origin, F.col(f"{flights_prefix}origin") == F.col("origin_faa"),
-                              max_broadcast_rows)
-    out = left_join_dimension(out, dest, F.col(f"{flights_prefix}dest") == F.col("dest_faa"),
-                              max_broadcast_rows)
-    out = left_join_dimension(out, plane, F.col(f"{flights_prefix}tailnum") == F.col("planes_tailnum"),
-                              max_broadcast_rows)
+    airports, planes = (size_checked_broadcast(df, max_broadcast_kb) for df in (airports, planes))
+    out = prefix_columns(own_stage(flights), flights_prefix)
+    for role, dimension, key in (("origin", airports, "faa"), ("dest", airports, "faa"), ("planes", planes, "tailnum")):
+        column = "tailnum" if role == "planes" else role
+        out = out.join(prefix_columns(dimension, f"{role}_"), F.col(f"{flights_prefix}{column}") == F.col(f"{role}_{key}"), "left")
     return out
 
 

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from vigil.llm import near_texts
+from vigil.llm import near_texts, sketch
 from vigil.llm.near_texts import near_duplicate_texts
 from vigil.llm.queries import near_duplicate_documents
 
@@ -46,9 +46,10 @@ def copies():
     return rows + [(400, None), (401, ""), (402, "One two"), (403, "one  TWO"), (404, "one"), (405, " \n"), (406, "É"), (407, "é")]
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80), (1, 70)])
-def test_equals_brute_force_with_groups_over_several_tasks(spark, monkeypatch, size, percent):
+@pytest.mark.parametrize(("size", "percent", "fan"), [(3, 90, 1024), (5, 80, 1024), (1, 70, 1024), (3, 90, 5)])
+def test_equals_brute_force_with_groups_over_several_tasks(spark, monkeypatch, size, percent, fan):
     monkeypatch.setattr(near_texts, "CHUNK", 20)
+    monkeypatch.setattr(sketch, "FAN", fan)
     rows = copies()
     out = near_duplicate_texts(spark.createDataFrame(rows, "doc_id long, text string"), size, percent)
     assert sorted(map(tuple, out.collect())) == expected(rows, size, percent)

@@ -5,15 +5,18 @@ from collections import defaultdict
 
 import numpy as np
 
-from vigil.llm.packing import LENGTHS, count_tokens, pack_documents, pack_group
+from vigil.llm.bpe import Codec
+from vigil.llm.packing import LENGTHS, pack_documents, pack_group, pack_tokens
 
 
 def test_every_token_has_one_place(spark):
     sizes = [0, None, 1, 511, 512, 513, 8192, 8193, 30_000, *([700] * 300)]
-    rows = [(i, n or 0, i * 7919) for i, n in enumerate(sizes)] + [(5, 513, 39595), (None, 9, 3)]
-    out = pack_documents(spark.createDataFrame(rows, "doc_id long, n_tokens long, salt long")).collect()
+    rows = [(i, list(range(i, i + (n or 0))), i * 7919) for i, n in enumerate(sizes)] + [(5, list(range(5, 518)), 39595), (None, [0] * 9, 3)]
+    out = pack_tokens(spark.createDataFrame(rows, "doc_id long, ids array<int>, salt long"), 64).collect()
     total, held, length = defaultdict(int), defaultdict(list), {}
     for r in out:
+        start = r.first_token + r.doc_id if r.doc_id is not None else 0
+        assert r.ids == (list(range(start, start + r.n_tokens)) if r.doc_id is not None else [0] * 9)
         total[r.doc_id] += r.n_tokens
         if r.n_tokens:
             held[r.sequence_id].append((r.position, r.n_tokens))
@@ -34,9 +37,17 @@ def test_little_is_padding():
     assert len(pack_group(np.zeros(0, int), LENGTHS)[1]) == 0
 
 
-def test_counts_tokens_of_odd_texts(spark):
-    df = spark.createDataFrame([(1, None), (2, ""), (3, "two words")], "doc_id long, text string")
-    counts = count_tokens(df, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    assert {r.doc_id: r.n_tokens for r in counts.collect()} == {1: 0, 2: 0, 3: 2}
-    assert {r.sequence_id is None for r in pack_documents(counts.where("n_tokens = 0")).collect()} == {True}
-    assert pack_documents(counts.where("false")).collect() == []
+def test_sequences_hold_the_texts(spark):
+    long = " " * 3_000_000 + "x"
+    rows = [(1, None), (2, ""), (3, "two words"), (4, long), (5, "é" * 50_000), (3, "two words"), (6, "a b " * 9000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    out = pack_documents(df, vocabulary).collect()
+    with open(vocabulary, encoding="utf-8") as f:
+        codec = Codec(f.read())
+    texts = defaultdict(list)
+    for r in sorted(out, key=lambda r: (r.doc_id, r.first_token)):
+        texts[r.doc_id] += r.ids
+    assert {i: codec.decode(ids) for i, ids in texts.items()} == {i: t or "" for i, t in rows} | {3: "two words" * 2}
+    assert {r.doc_id for r in out if r.sequence_id is None} == {1, 2}
+    assert pack_documents(df.where("false"), vocabulary).collect() == []

@@ -3,8 +3,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from vigil.llm import sketch
 from vigil.llm.passages import remove_repeated_passages
 from vigil.llm.queries import repeated_passages
 
@@ -33,7 +36,9 @@ def found(df):
     return sorted(((r.doc_id, r.n_words, r.n_removed, " ".join(WORD.findall(r.text or ""))) for r in df.collect()), key=str)
 
 
-def test_equals_brute_force(spark):
+@pytest.mark.parametrize("fan", [sketch.FAN, 5])
+def test_equals_brute_force(spark, monkeypatch, fan):
+    monkeypatch.setattr(sketch, "FAN", fan)
     rng = random.Random(5)
     vocabulary = ["a", "b", "é", "ß x", "longer", "ü" * 40]
     passage = [rng.choice(vocabulary) for _ in range(12)]
@@ -67,3 +72,12 @@ def test_whole_table(spark, sf001):
     want = [(i, n, k, hashlib.sha256(t.encode()).hexdigest()) for i, n, k, t in expected(rows, 13)]
     assert sorted(map(tuple, repeated_passages(spark, sf001).collect()), key=str) == want
     assert repeated_passages(spark, sf001).agg(F.sum("n_removed")).first()[0] > 0
+
+
+@pytest.mark.parametrize("groups", [64, 1024, 5000, 1_000_000])
+def test_messages_of_a_group_stay_few_however_large_the_corpus(groups):
+    keys = np.random.default_rng(groups).integers(0, 1 << 63, 700_000, dtype=np.uint64)
+    width = sketch.relay_width(groups)
+    sent = sketch.slices(np.sort(sketch.cells(keys, 0, groups)), width=width)
+    assert len(sent) <= min(groups, sketch.FAN) and sum(b - a for _, a, b in sent) == len(keys)
+    assert all(s % width == 0 and s < groups for s, _, _ in sent) and -(-groups // width) <= sketch.FAN

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from vigil.llm.credentials import pattern_spans
 
@@ -31,6 +34,29 @@ def test_odd_rows(spark, tmp_path):
     assert sorted((r.doc_id or 0, r.n_tokens) for r in out.collect()) == [(0, 3), (1, 0), (2, 0), (4, 3), (4, 3)]
 
 
+def test_a_stopped_run_goes_on_behind_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "four")], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    ran, broken = [], ["third"]
+
+    def stage(name):
+        def step(spark, docs, folder):
+            ran.append(name)
+            if name in broken:
+                raise RuntimeError(name)
+            return docs.withColumn("text", F.concat("text", F.lit(f" {name}")))
+        return name, step
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(n) for n in ("first", "second", "third", "fourth")])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "run"))
+    broken.clear()
+    out = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "run"))
+    assert ran == ["first", "second", "third", "third", "fourth"]
+    assert {r.text for r in out.collect()} == {f"{t} first second third fourth" for t in ("one two three", "four")}
+
+
 def test_columns_named_like_those_of_the_steps_keep_their_values(spark, sf001):
     rows = [(1, "one two three", 7.5, "a", 3, None), (2, "four five", None, "b", None, [1])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, log_weight double, n_words string, component_id int, "

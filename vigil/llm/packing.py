@@ -11,19 +11,18 @@ contents.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.bpe import ship_vocabulary, shipped_codec
-from vigil.sources.stage import shared_dir
+from vigil.llm.bpe import encode_texts
+from vigil.llm.sketch import group_count
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
-GROUP_ROWS = 4096
-LEAST_GROUPS = 64
 
 
 def sequence_cost(length: int) -> float:
@@ -31,20 +30,6 @@ def sequence_cost(length: int) -> float:
     return 64 + length + length * length / 32768
 
 
-def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``salt`` (a hash of the row) of every document; a NULL text has none."""
-    name = ship_vocabulary(docs, vocabulary)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("salt"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = shipped_codec(name)
-        for batch in batches:
-            n = np.fromiter((len(codec.encode(t.as_py() or "")) for t in batch["text"]), np.int64, batch.num_rows)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n, "salt": batch["salt"]})
-
-    return rows.mapInArrow(count, "doc_id long, n_tokens long, salt long")
-
-
 def pack_group(sizes: np.ndarray, lengths: Sequence[int], cost: Callable[[int], float] = sequence_cost
                ) -> tuple[np.ndarray, list[int]]:
     """Sequence number of each piece, and the final length of each sequence."""
@@ -69,24 +54,31 @@ def pack_group(sizes: np.ndarray, lengths: Sequence[int], cost: Callable[[int],
     return out, [lengths[bisect_left(lengths, n)] for n in used]
 
 
-def pack_documents(counts: DataFrame, lengths: Sequence[int] = LENGTHS) -> DataFrame:
-    """One row per piece: ``doc_id``, ``first_token``, ``n_tokens``, ``sequence_id``, ``sequence_length``,
-    ``position``.
+def pack_documents(docs: DataFrame, vocabulary: str, lengths: Sequence[int] = LENGTHS) -> DataFrame:
+    """The tokens of ``docs`` (a ``doc_id`` and a ``text``) laid out in sequences; one row per piece of a document.
 
-    ``counts`` is what :func:`count_tokens` returns. A document longer than the
-    longest length is cut there into pieces. ``position`` is where the piece
-    starts in its sequence. A document without tokens has one row with a NULL
-    sequence.
+    ``doc_id``, ``first_token`` and ``n_tokens`` say which piece it is and ``ids``
+    are its tokens; ``sequence_id``, ``sequence_length`` and ``position`` say where it
+    lies. A document longer than the longest length is cut there into pieces. The
+    rows of a sequence stand one after the other, in order. A text that is NULL or
+    empty has one row without tokens and with a NULL sequence. Every row of
+    ``docs`` is packed, also one that repeats another.
     """
-    shared_dir(counts.sparkSession)
-    counts = counts.checkpoint()
-    groups = max(LEAST_GROUPS, -(-counts.count() // GROUP_ROWS))
+    groups = group_count(docs)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("salt"))
+    return pack_tokens(encode_texts(rows, vocabulary).drop("text"), groups, lengths)
+
+
+def pack_tokens(encoded: DataFrame, groups: int, lengths: Sequence[int] = LENGTHS) -> DataFrame:
+    """As :func:`pack_documents`, from ``doc_id``, ``ids`` and ``salt`` (a hash that deals the rows into ``groups``)."""
     most = max(lengths)
-    kind = ("doc_id long, first_token long, n_tokens long, sequence_id long, sequence_length int, position long")
+    kind = ("doc_id long, first_token long, n_tokens long, sequence_id long, sequence_length int, position long, ids array<int>")
 
     def pack(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("salt", "ascending")])
-        total = table["n_tokens"].to_numpy()
+        size = pc.fill_null(pc.list_value_length(table["ids"]), 0).to_numpy()
+        ids = table["doc_id"].combine_chunks()
+        order = np.lexsort((table["salt"].to_numpy(), ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False), -size))
+        table, total = table.take(pa.array(order)), size[order].astype(np.int64)
         pieces = np.maximum(1, -(-total // most))
         row = np.repeat(np.arange(len(total)), pieces)
         first = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * most
@@ -101,9 +93,12 @@ def pack_documents(counts: DataFrame, lengths: Sequence[int] = LENGTHS) -> DataF
         position = np.empty(len(row), np.int64)
         position[order] = before - np.repeat(before[starts], np.diff([*starts, len(row)]))
         sequence += table["part"][0].as_py() << 32
+        # the pieces follow each other in the tokens of all documents
+        ends = np.cumsum([0, *size]).astype(np.int32)
+        tokens = pa.ListArray.from_arrays(pa.array(ends), table["ids"].combine_chunks().flatten())
         return pa.table({
-            "doc_id": table["doc_id"].take(row), "first_token": first, "n_tokens": size,
+            "doc_id": table["doc_id"].take(pa.array(row)), "first_token": first, "n_tokens": size,
             "sequence_id": pa.array(sequence, mask=~full), "sequence_length": pa.array(capacity, mask=~full),
-            "position": pa.array(position, mask=~full)})
+            "position": pa.array(position, mask=~full), "ids": tokens}).take(pa.array(order))
 
-    return (counts.withColumn("part", F.pmod("salt", F.lit(groups))).groupBy("part").applyInArrow(pack, kind))
+    return encoded.withColumn("part", F.pmod("salt", F.lit(groups))).groupBy("part").applyInArrow(pack, kind)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.sketch import estimates, group_count, pack, repeated_cells, slices, unpack
+from vigil.llm.sketch import by_relay, estimates, group_count, pack, relay_width, repeated_cells, slices, unpack
 from vigil.llm.words import SPACES, Words, byte_classes, find_words, windows
 
 WORD = byte_classes(SPACES)
@@ -34,6 +34,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
     are replaced.
     """
     groups = group_count(docs)
+    width = relay_width(groups)
     kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     parts = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("part"),
@@ -58,29 +59,45 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
     def runs(pair: np.ndarray) -> np.ndarray:
         return np.flatnonzero(np.concatenate([[True], (np.diff(pair) != 0).any(0)])) if pair.shape[1] else np.zeros(0, int)
 
-    def sent(pair: np.ndarray, at: np.ndarray) -> list[tuple[int, int, int]]:
-        """The hash's own upper bits name the task that groups it."""
-        return slices(((pair[0, at] >> np.uint64(32)) * np.uint64(groups)), 32)
+    def messages(part: int, pair: np.ndarray, least: np.ndarray, width: int) -> pa.Table:
+        """Different windows and their smallest document; the hash's own upper bits name the task that groups them."""
+        return _asked([(s, part, pack(pair[0, a:b], True), pack(pair[1, a:b]), pack(least[a:b]))
+                       for s, a, b in slices((pair[0] >> np.uint64(32)) * np.uint64(groups), 32, width)])
 
     def ask(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         _, _, ids, pair = candidates(table, answers)
         at = runs(pair)
-        least = np.minimum.reduceat(ids, at) if len(at) else ids
-        return _asked([(s, key[0].as_py(), pack(pair[0, at[a:b]], True), pack(pair[1, at[a:b]]), pack(least[a:b]))
-                       for s, a, b in sent(pair, at)])
+        return messages(key[0].as_py(), pair[:, at], np.minimum.reduceat(ids, at) if len(at) else ids, width)
 
-    def answer(table: pa.Table) -> pa.Table:
-        """The smallest document of each window, for each group that asked, in the order it asked."""
-        first = [unpack(x.as_py(), True) for x in table["first"]]
-        pair = np.stack([np.concatenate(first), np.concatenate([unpack(x.as_py()) for x in table["second"]])])
+    def gather(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The windows of these messages: their order, where each different one begins in it, they and their smallest document."""
+        pair = np.stack([np.concatenate([unpack(x.as_py(), True) for x in table["first"]]),
+                         np.concatenate([unpack(x.as_py()) for x in table["second"]])])
         ids = np.concatenate([unpack(x.as_py()) for x in table["least"]]).astype(np.int64)
         order = np.lexsort((pair[1], pair[0]))
         at = runs(pair[:, order])
-        least = np.empty(len(ids), np.int64)
-        least[order] = np.repeat(np.minimum.reduceat(ids[order], at), np.diff([*at, len(ids)]))
-        ends = np.cumsum([len(x) for x in first])
-        return _asked([(s.as_py(), p.as_py(), b"", b"", pack(least[e - len(x):e])) for s, p, x, e in
-                       zip(table["slice"], table["part"], first, ends, strict=True)])
+        return order, at, pair[:, order][:, at], np.minimum.reduceat(ids[order], at)
+
+    def reply(table: pa.Table, order: np.ndarray, at: np.ndarray, least: np.ndarray) -> pa.Table:
+        """The smallest document of each window, for each message in the order it asked."""
+        every = np.empty(len(order), np.int64)
+        every[order] = np.repeat(least, np.diff([*at, len(order)]))
+        ends = np.cumsum([int.from_bytes(x.as_py()[:8], "little") for x in table["first"]])
+        return _asked([(s, p, b"", b"", pack(every[a:b])) for s, p, a, b in zip(
+            table["slice"].to_pylist(), table["part"].to_pylist(), [0, *ends[:-1]], ends, strict=True)])
+
+    def answer(table: pa.Table) -> pa.Table:
+        order, at, _, least = gather(table)
+        return reply(table, order, at, least)
+
+    def pass_on(key: tuple, table: pa.Table) -> pa.Table:
+        _, _, pair, least = gather(table)
+        return messages(key[1].as_py(), pair, least, 1)
+
+    def pass_back(table: pa.Table, answers: pa.Table) -> pa.Table:
+        order, at, _, _ = gather(table)
+        least = np.concatenate([unpack(x.as_py()) for x in answers.sort_by("slice")["least"]]).astype(np.int64)
+        return reply(table, order, at, least)
 
     def cut(table: pa.Table, both: pa.Table) -> pa.Table:
         answers = both.filter(pa.compute.less(both["kind"], 1))
@@ -102,7 +119,12 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
 
     estimated = repeated_cells(parts, keys, groups)
     asked = parts.groupBy("part").cogroup(estimated.groupBy("part")).applyInArrow(ask, _ASKED)
-    answered = asked.groupBy("slice").applyInArrow(answer, _ASKED)
+    if width == 1:
+        answered = asked.groupBy("slice").applyInArrow(answer, _ASKED)
+    else:
+        passed = asked.groupBy(*by_relay(asked, width)).applyInArrow(pass_on, _ASKED).groupBy("slice").applyInArrow(answer, _ASKED)
+        back = passed.groupBy((F.col("slice") - F.pmod("slice", F.lit(width))).alias("slice"), F.col("part").alias("relay"))
+        answered = asked.groupBy(*by_relay(asked, width)).cogroup(back).applyInArrow(pass_back, _ASKED)
     empty = F.lit(None).cast("binary")
     both = (estimated.select("part", "slice", "cells", "counts", empty.alias("least"), F.lit(0).alias("kind"))
             .unionByName(answered.select("part", "slice", empty.alias("cells"), empty.alias("counts"), "least",

@@ -16,7 +16,7 @@ from vigil.llm.near_texts import near_duplicate_texts
 from vigil.llm.near_vectors import near_duplicate_vectors
 from vigil.llm.nearest import nearest_neighbours
 from vigil.llm.negatives import hard_negatives
-from vigil.llm.packing import count_tokens, pack_documents
+from vigil.llm.packing import pack_documents
 from vigil.llm.passages import remove_repeated_passages
 from vigil.llm.urls import Rule, judge_urls, site_rule
 from vigil.llm.whitening import whiten
@@ -89,8 +89,8 @@ def licenses_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document lies in training sequences of several lengths."""
-    return pack_documents(count_tokens(_table(spark, folder, "documents"), default_vocabulary()))
+    """The tokens of all documents in training sequences of several lengths."""
+    return pack_documents(_table(spark, folder, "documents"), default_vocabulary())
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,11 @@ they belong to. A slice adds up what the groups sent and answers each group with
 those of its cells whose total is at least two. The width follows the number of
 keys, so the estimates stay as good on a large corpus as on a small one, and
 nothing is broadcast or collected.
+
+A group writes to at most ``FAN`` places. In a larger corpus these are relays,
+each of which adds up what some groups have in a range of slices and passes it
+on; answers go back the same way. So messages grow in proportion to the corpus
+and don't become ever smaller.
 """
 
 from __future__ import annotations
@@ -15,12 +20,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GROUP_BYTES = 4 << 20
 LEAST_GROUPS = 64
 DEPTH = 2
+FAN = 1024
 _FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)
 
 
@@ -54,52 +60,87 @@ def cells(keys: np.ndarray, row: int, groups: int) -> np.ndarray:
     return ((h >> np.uint64(40)) | (((h & np.uint64(0xFFFFFFFF)) % np.uint64(groups)) << np.uint64(24)))
 
 
-def slices(sorted_cells: np.ndarray, shift: int = 24) -> list[tuple[int, int, int]]:
-    """(slice, from, to) of each run of sorted cells that belongs to one slice."""
-    part = (sorted_cells >> np.uint64(shift)).astype(np.int64)
+def relay_width(groups: int) -> int:
+    """How many slices a group writes to with one message, and how many groups share a relay."""
+    return math.ceil(groups / FAN)
+
+
+def slices(sorted_cells: np.ndarray, shift: int = 24, width: int = 1) -> list[tuple[int, int, int]]:
+    """(first slice, from, to) of each run of sorted cells that belongs to the same ``width`` slices."""
+    part = (sorted_cells >> np.uint64(shift)).astype(np.int64) // width * width
     edges = np.flatnonzero(np.diff(part)) + 1
     return [(int(part[a]), int(a), int(b)) for a, b in
             zip([0, *edges], [*edges, len(part)], strict=True)] if len(part) else []
 
 
+def by_relay(messages: DataFrame, width: int) -> tuple[Column, Column]:
+    """The relay that a message from a group goes through: its slices, and its group's neighbours."""
+    return F.col("slice"), F.floor(messages["part"] / width).alias("relay")
+
+
 def repeated_cells(grouped: DataFrame, keys: Callable[[pa.Table], np.ndarray], groups: int) -> DataFrame:
     """Per group and sketch row, the group's cells that are counted twice or more in all, with counts.
 
     ``grouped`` has a column ``part`` with the number of the group; ``keys`` gives
-    a group's 64-bit keys, each as often as it counts.
+    a group's 64-bit keys, each as often as it counts. ``slice`` counts on over the sketch's rows.
     """
+    width = relay_width(groups)
+
     def count(table: pa.Table) -> pa.Table:
         found, out = keys(table), []
         part = table["part"][0].as_py()
         for row in range(DEPTH):
             cell, n = np.unique(cells(found, row, groups), return_counts=True)
-            out += [(row * groups + s, part, pack(cell[a:b], True), pack(n[a:b])) for s, a, b in slices(cell)]
-        return _rows(out, ("slice", "part", "cells", "counts"))
+            out += [(row * groups + s, part, pack(cell[a:b], True), pack(n[a:b])) for s, a, b in slices(cell, width=width)]
+        return _rows(out)
 
-    def merge(table: pa.Table) -> pa.Table:
-        sent = [(p.as_py(), unpack(c.as_py(), True), unpack(n.as_py()))
-                for p, c, n in zip(table["part"], table["cells"], table["counts"], strict=True)]
-        cell = np.concatenate([c for _, c, _ in sent])
+    def add_up(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """All cells of these messages in order, each with its total."""
+        cell = np.concatenate([unpack(c.as_py(), True) for c in table["cells"]])
         order = np.argsort(cell, kind="stable")
         at = np.flatnonzero(np.concatenate([[True], np.diff(cell[order]) > 0]))
-        total = np.add.reduceat(np.concatenate([n for _, _, n in sent])[order], at)
-        often, total = cell[order][at][total > 1], total[total > 1]
-        row, out = table["slice"][0].as_py() // groups, []
-        for part, own, _ in sent:
+        return cell[order][at], np.add.reduceat(np.concatenate([unpack(n.as_py()) for n in table["counts"]])[order], at)
+
+    def answer(table: pa.Table, often: np.ndarray, total: np.ndarray) -> pa.Table:
+        """For each message, those of its cells that are among ``often``."""
+        out = []
+        for number, part, own in zip(table["slice"].to_pylist(), table["part"].to_pylist(), table["cells"], strict=True):
+            own = unpack(own.as_py(), True)
             i = np.searchsorted(often, own)
             i = i[(i < len(often)) & (often[np.minimum(i, len(often) - 1)] == own)] if len(often) else i[:0]
             if len(i):
-                out.append((row, part, pack(often[i], True), pack(total[i])))
-        return _rows(out, ("slice", "part", "cells", "counts"))
+                out.append((number, part, pack(often[i], True), pack(total[i])))
+        return _rows(out)
+
+    def merge(table: pa.Table) -> pa.Table:
+        cell, total = add_up(table)
+        return answer(table, cell[total > 1], total[total > 1])
+
+    def pass_on(key: tuple, table: pa.Table) -> pa.Table:
+        cell, total = add_up(table)
+        first_row = key[0].as_py() // groups * groups
+        return _rows([(first_row + s, key[1].as_py(), pack(cell[a:b], True), pack(total[a:b])) for s, a, b in slices(cell)])
+
+    def pass_back(table: pa.Table, answers: pa.Table) -> pa.Table:
+        if not table.num_rows or not answers.num_rows:
+            return _rows([])
+        return answer(table, *add_up(answers))
 
     kind = "slice long, part long, cells binary, counts binary"
-    return grouped.groupBy("part").applyInArrow(count, kind).groupBy("slice").applyInArrow(merge, kind)
+    sent = grouped.groupBy("part").applyInArrow(count, kind)
+    if width == 1:
+        return sent.groupBy("slice").applyInArrow(merge, kind)
+    passed = sent.groupBy(*by_relay(sent, width)).applyInArrow(pass_on, kind)
+    merged = passed.groupBy("slice").applyInArrow(merge, kind)
+    within = F.pmod("slice", F.lit(groups))
+    back = merged.groupBy((F.col("slice") - F.pmod(within, F.lit(width))).alias("slice"), F.col("part").alias("relay"))
+    return sent.groupBy(*by_relay(sent, width)).cogroup(back).applyInArrow(pass_back, kind)
 
 
 def estimates(keys: np.ndarray, answers: pa.Table, groups: int) -> np.ndarray:
     """Estimated total of each key of a group, never too low; 1 where it is the only one."""
     out = np.full(len(keys), np.iinfo(np.int64).max)
-    rows = answers["slice"].to_numpy() if answers.num_rows else np.zeros(0)
+    rows = answers["slice"].to_numpy() // groups if answers.num_rows else np.zeros(0)
     for row in range(DEPTH):
         live = np.flatnonzero(out > 1)
         mine = np.flatnonzero(rows == row)
@@ -115,7 +156,7 @@ def estimates(keys: np.ndarray, answers: pa.Table, groups: int) -> np.ndarray:
     return out
 
 
-def _rows(rows: list[tuple], names: tuple[str, ...]) -> pa.Table:
-    kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
-    columns = list(zip(*rows, strict=True)) or [[] for _ in names]
-    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=list(names))
+def _rows(rows: list[tuple]) -> pa.Table:
+    kinds = {"slice": pa.int64(), "part": pa.int64(), "cells": pa.binary(), "counts": pa.binary()}
+    columns = list(zip(*rows, strict=True)) or [[] for _ in kinds]
+    return pa.table({n: pa.array(c, k) for (n, k), c in zip(kinds.items(), columns, strict=True)})

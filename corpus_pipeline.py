@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all rows that the one before it kept, written as Parquet in
-between, so a stage that fails can be run again from there. All but the last
-return the columns of ``documents``.
+between. A run that was stopped goes on behind the last finished stage if it is
+given the same folder for its tables again. All but the last stage return the
+columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -11,13 +12,14 @@ import posixpath
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.credentials import mask_secrets
 from vigil.llm.importance import select_by_importance
 from vigil.llm.near_texts import near_duplicate_texts
-from vigil.llm.packing import count_tokens, pack_documents
+from vigil.llm.packing import pack_documents
 from vigil.llm.passages import remove_repeated_passages
 from vigil.llm.queries import default_vocabulary
 from vigil.sources.stage import shared_dir
@@ -64,7 +66,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Lay the documents' tokens out in training sequences."""
-    return pack_documents(count_tokens(docs, default_vocabulary()))
+    return pack_documents(docs, default_vocabulary())
 
 
 STAGES = [
@@ -76,12 +78,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents in ``folder``; the stages' tables stay in the shared checkpoint folder."""
+def _finished(spark: SparkSession, note: str) -> str | None:
+    """The table that a finished stage noted down, if there is one."""
+    try:
+        return spark.read.parquet(note).agg(F.min("table")).first()[0]
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``folder``.
+
+    The stages' tables stay in ``target``, by default a new folder in the shared
+    checkpoint folder. Stages already finished there are read, not repeated, so
+    use a new ``target`` for other documents.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    target = posixpath.join(shared_dir(spark), f"corpus-{uuid.uuid4().hex}")
+    target = target or posixpath.join(shared_dir(spark), f"corpus-{uuid.uuid4().hex}")
     for number, (name, stage) in enumerate(STAGES, 1):
         path = posixpath.join(target, f"{number}-{name.replace(' ', '-')}")
-        stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
+        table = _finished(spark, f"{path}-finished")
+        if table is None:
+            table = f"{path}-{uuid.uuid4().hex}"  # nothing that a stopped run left is touched
+            stage(spark, docs, folder).write.parquet(table)
+            spark.createDataFrame([(table,)], "table string").coalesce(1).write.mode("append").parquet(f"{path}-finished")
+        docs = spark.read.parquet(table)
     return docs

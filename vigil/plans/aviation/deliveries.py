@@ -8,8 +8,8 @@ by distance, and their air time is filled in when totals are asked for.
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,23 +23,23 @@ ROUTE = ["origin", "dest"]
 
 
 def _taken(spark: SparkSession, state: str) -> DataFrame:
-    """Names of the deliveries that were written completely."""
+    """Names of the deliveries that were written completely, and the part that holds each."""
     try:
         return spark.read.parquet(posixpath.join(state, "taken"))
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], "delivery string")
+        return spark.createDataFrame([], "delivery string, part string")
 
 
 def take_delivery(flights: DataFrame, name: str, state: str) -> bool:
     """Add the raw ``flights`` of the delivery called ``name`` to the folder ``state``; False if it was there already.
 
-    A delivery counts once its name is noted, which is the last step. One that was
-    stopped before can be handed in again and replaces what it had left. Run one
-    delivery at a time.
+    A delivery counts once its name is noted, which is the last step. What a
+    stopped run has left never counts, so the delivery can be handed in again. Run
+    one delivery at a time.
     """
-    spark = flights.sparkSession
+    spark, part = flights.sparkSession, uuid.uuid4().hex
     if not _taken(spark, state).where(F.col("delivery") == name).isEmpty():
         return False
     # Cleaning without the means of each route, which only all deliveries together can tell.
@@ -47,9 +47,8 @@ def take_delivery(flights: DataFrame, name: str, state: str) -> bool:
     unknown = F.col("air_time").isNull()
     (known.groupBy(*ROUTE, "tailnum", unknown.alias("guessed"), F.when(unknown, F.col("air_time_projected")).alias("projected"))
      .agg(F.count("*").alias("n_flights"), F.sum("air_time").alias("air_time"), F.max("dep_datetime").alias("last_departure"))
-     .withColumn("delivery", F.lit(name))
-     .write.mode("overwrite").parquet(posixpath.join(state, "parts", hashlib.sha1(name.encode()).hexdigest())))
-    spark.createDataFrame([(name,)], "delivery string").coalesce(1).write.mode("append").parquet(posixpath.join(state, "taken"))
+     .withColumn("part", F.lit(part)).write.parquet(posixpath.join(state, "parts", part)))
+    spark.createDataFrame([(name, part)], "delivery string, part string").coalesce(1).write.mode("append").parquet(posixpath.join(state, "taken"))
     return True
 
 
@@ -59,7 +58,7 @@ def route_totals(spark: SparkSession, state: str) -> DataFrame:
     Flights with unknown air time count with the greater of the mean of their route
     and what their distance suggests.
     """
-    parts = spark.read.parquet(posixpath.join(state, "parts", "*")).join(_taken(spark, state), "delivery", "left_semi")
+    parts = spark.read.parquet(posixpath.join(state, "parts", "*")).join(_taken(spark, state), "part", "left_semi")
     known = ~F.col("guessed")
     # Distances of a route hardly differ, so the guesses of a route are few.
     guesses = parts.where("guessed").groupBy(*ROUTE, "projected").agg(F.sum("n_flights").alias("n")).groupBy(*ROUTE).agg(

@@ -2,7 +2,10 @@ from __future__ import annotations
 
 import re
 
-from vigil.llm.licenses import PHRASES, find_licenses
+import pyarrow as pa
+
+from vigil.llm.licenses import _LOWER, _WORD, NOTICES, PHRASES, NoticeSearch, find_licenses
+from vigil.llm.words import find_words
 
 
 def expected(text):
@@ -33,3 +36,13 @@ def test_misspelt_notices_are_found_where_they_stand(spark):
     assert (found[1].notices[0].start, found[1].notices[0].errors) == (5, 2)
     assert 0.9 < found[1].score < 1 and found[2].score == 0
     assert find_licenses(df.where("false")).collect() == []
+
+
+def test_notices_are_found_where_they_stand_whatever_comes_before():
+    search = NoticeSearch()
+    notice, label = next((n, x) for n, x in NOTICES.items() if len(n) > 60)
+    for letter in ("a", "é", "語", "😀"):
+        for before in range(14, 30):
+            for typo in (notice, notice[:30] + notice[31:]):
+                words = find_words(pa.array([letter * before + " " + typo + " " + letter * 9]), _WORD, _LOWER)
+                assert (0, label, before + 1, before + 1 + len(typo)) in [s[:4] for s in search.spans(words)]

@@ -32,7 +32,8 @@ def test_automaton_equals_regular_expressions():
 def test_verdicts(spark, sf001, tmp_path):
     urls = [None, "", "no scheme.com/", "http://COM/x", "http://a.com", "http://Example.COM/en/1?u=http://b.net/es/",
             "https://www.example.com/en/", "http://www.example.com/EN/", "ftp://x.net/fr/#a", "http://notexample.com/en/",
-            "http://x/y.example.com/en/", "http://net/es/", "a://b://c.com/", "http://x.net/es", "http://é.net/es/\n"]
+            "http://x/y.example.com/en/", "http://net/es/", "a://b://c.com/", "http://x.net/es", "http://é.net/es/\n", "http://casino.xyz", "http://casino.xyz/", "http://my-casino.xyz?a", "http://spills.org/", "http://a.pills-now.org/x/y",
+            "http://x.org/casino.xyz", "http://warez"]
     spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
     for folder in (str(tmp_path), sf001):
         rows = {r.page_id: r.url for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
@@ -41,7 +42,7 @@ def test_verdicts(spark, sf001, tmp_path):
         for r in out:
             host, path, rule, verdict = expected(rows[r.page_id])
             assert (r.host, r.path, r.rule) == (host, path, rule)
-            assert r.verdict == (verdict or ("block" if re.search("spam|pills|casino|porn|warez", host) else "allow"))
+            assert r.verdict == (verdict or ("block" if re.search("(^|[.-])(spam|pills|casino|porn|warez)[.-]", host) else "allow"))
 
 
 def test_clashing_columns_and_empty_table(spark):

@@ -80,6 +80,8 @@ class NoticeSearch:
                 a, b = max(low, begin - 4 * k), min(high, begin + size + 4 * k)
                 if a >= b or (text, begin) < (done[0], done[1]):
                     continue
+                while data[a] & 0xC0 == 0x80:  # inside a character
+                    a -= 1
                 m = pattern.search(data[a:b].decode(errors="ignore"))
                 if m:
                     start = len(data[low:a].decode(errors="ignore")) + m.start()

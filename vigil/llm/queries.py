@@ -24,8 +24,10 @@ from vigil.llm.whitening import whiten
 SITES = (site_rule("allow", "com", "/"), site_rule("block", "example.com", "/en/"),
          site_rule("allow", "www.example.com", "/en/"), site_rule("block", "net", "/es/"),
          site_rule("block", "net", "/fr/"))
-# Hosts that say themselves what they are; for URLs that no site rule covers.
-UNWANTED = Rule(None, "block", tuple(f"+{word}+/*" for word in ("spam", "pills", "casino", "porn", "warez")))
+# Hosts with a word of their name that says what they are; for URLs that no site rule covers.
+UNWANTED = Rule(None, "block", tuple(
+    f"{before}{word}{after}+{path}" for word in ("spam", "pills", "casino", "porn", "warez")
+    for before in ("", "+.", "+-") for after in ".-" for path in ("", "/*")))
 
 
 def default_vocabulary() -> str:

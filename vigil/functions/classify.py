@@ -24,22 +24,6 @@ def keyword_class(c: str | Column, classes: Sequence[tuple[str, Sequence[str]]])
     return expr
 
 
-def prefix_class(c: str | Column, classes: Sequence[tuple[str, Sequence[str]]],
-                 otherwise: Column | None = None) -> Column:
-    """Label of the first class having a prefix that ``c`` starts with."""
-    c = col_of(c)
-    expr = None
-    for label, prefixes in classes:
-        hit = None
-        for p in prefixes:
-            test = c.startswith(p)
-            hit = test if hit is None else (hit | test)
-        expr = F.when(hit, F.lit(label)) if expr is None else expr.when(hit, F.lit(label))
-    if otherwise is not None:
-        expr = expr.otherwise(otherwise)
-    return expr
-
-
 def bucket(c: str | Column, bounds: Sequence[tuple[str, float | None, float | None]]) -> Column:
     """Label of the first (label, low, high) band holding ``c``; bounds inclusive, None open."""
     c = col_of(c)

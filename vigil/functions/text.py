@@ -19,7 +19,6 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 NEGATIVE_OR_PLAIN_INTEGER_PATTERN = r"^-?[0-9]+\z"
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
-DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -67,10 +66,6 @@ def to_int(c: str | Column, pattern: str = INTEGER_PATTERN) -> Column:
     return _typed(c, pattern, "int")
 
 
-def to_long(c: str | Column, pattern: str = INTEGER_PATTERN) -> Column:
-    return _typed(c, pattern, "bigint")
-
-
 def to_double(c: str | Column, pattern: str = NUMBER_PATTERN) -> Column:
     """Double value of number text (after trimming), else NULL."""
     return _typed(c, pattern, "double")
@@ -89,10 +84,6 @@ def has_digit(c: str | Column) -> Column:
     return col_of(c).rlike("[0-9]")
 
 
-def is_all_digits(c: str | Column) -> Column:
-    return col_of(c).rlike(DIGITS_PATTERN)
-
-
 def lpad_keep(c: str | Column, width: int, pad: str = "0") -> Column:
     """Left-pad to ``width``; text already as wide or wider is kept whole.
 

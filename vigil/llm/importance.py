@@ -3,8 +3,8 @@
 Two models generate text as a bag of hashed words and word pairs: one is fitted
 on documents labelled good, one on all documents. A document's importance is
 how much likelier the first makes it than the second. Documents are drawn
-without replacement in proportion to it: the importance gets Gumbel noise and
-the largest ``k`` stay. ``k`` is as many as score above nearly all of a second
+without replacement in proportion to it: its logarithm gets standard Gumbel
+noise and the largest ``k`` stay. ``k`` is as many as score above nearly all of a second
 set of good documents, so good text stays whatever its share of the corpus.
 """
 
@@ -23,7 +23,6 @@ from vigil.sources.stage import shared_dir
 BITS = 16
 SAMPLE = 20_000        # labelled documents to fit on, at most; all others set the threshold
 MISSED = 0.005         # share of good documents that may score below the rest
-TEMPERATURE = 0.1      # weight of the noise
 TYPICAL = 100          # n-grams that every document counts as having, so that length does not matter
 _WORD = byte_classes(NOT_ALPHANUMERIC)
 _MARK = ~_WORD & (np.arange(256) > 32)
@@ -111,8 +110,7 @@ def kth_largest(values: DataFrame, column: str, k: int, few: int = 10_000) -> fl
     return low
 
 
-def select_by_importance(docs: DataFrame, labels: DataFrame, missed: float = MISSED,
-                         temperature: float = TEMPERATURE) -> DataFrame:
+def select_by_importance(docs: DataFrame, labels: DataFrame, missed: float = MISSED) -> DataFrame:
     """The selected rows of ``docs`` with all columns and ``log_weight``.
 
     The draw depends only on a row's id and text, so a rerun selects the same
@@ -123,7 +121,7 @@ def select_by_importance(docs: DataFrame, labels: DataFrame, missed: float = MIS
     good = good_documents(labels).checkpoint()
     weighed = weigh(docs, log_ratios(docs.select("doc_id", "text"), good))
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("draw")), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
-    key = F.col("log_weight") - F.lit(temperature) * F.log(-F.log(uniform))
+    key = F.col("log_weight") - F.log(-F.log(uniform))
     scores = weighed.select("doc_id", "log_weight", key.alias("key")).checkpoint()
     held = scores.join(good.where("not fit"), F.col("doc_id") == F.col("good_id")).select("log_weight").checkpoint()
     n = held.count()

@@ -140,3 +140,9 @@ def _line(**kw):
 def test_retail_flags(spark, kw, flag, code):
     df = spark.createDataFrame([_line(**kw)], RETAIL)
     assert flag_retail(df).first()[flag] == code
+
+
+def test_flight_flags_compile_to_short_methods(spark):
+    flights = spark.range(3).selectExpr(*[f"cast(id as string) as {c}" for c in FLIGHTS.names])
+    stages = flag_flights(flights)._jdf.queryExecution().debug().codegenToSeq()
+    assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 5000

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pyarrow.parquet as pq
 
+from vigil.operators import dependencies
 from vigil.operators.dependencies import nearly_determined
 from vigil.plans.rule_suggestions import quality_rule_suggestions
 
@@ -45,6 +46,20 @@ def test_rules_equal_a_full_count(spark):
     assert nearly_determined(table.limit(1)) == [((), d, 0, 1.0) for d in range(len(names))]
 
 
+def test_unrelated_columns_are_never_grouped(spark, monkeypatch):
+    grouped, count = [], dependencies._exceptions
+
+    def noted(cells, rules, parts):
+        grouped.extend(rules)
+        return count(cells, rules, parts)
+
+    monkeypatch.setattr(dependencies, "_exceptions", noted)
+    # Rows lie in the order of their day, as flights do.
+    table = spark.range(20000).selectExpr("id div 2500 as day", "pmod(xxhash64(id, 1), 5) as a", "pmod(xxhash64(id, 2), 4) as b")
+    assert nearly_determined(table) == []
+    assert grouped == []
+
+
 def test_suggestions_for_raw_tables(spark, sf0001):
     got = {tuple(r) for r in quality_rule_suggestions(spark, sf0001).collect()}
     for name in ("airports", "planes", "retail"):

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vigil.functions.numeric import ceil_ratio, floor_div, round_half_up_ratio
+from vigil.operators import joins
 from vigil.operators import (argmax_column, attach_group_stat, correlate, exact_lower_median,
                              flag_families, quality_matrix, share_of_total, summary_statistics, top_per_group)
 from vigil.operators.columns import prefix_columns, sentinel_to_null, trim_strings
@@ -60,6 +61,15 @@ def test_attach_group_stat_null_safe(spark):
     assert safe[("b", None)] is None
 
 
+def test_attach_group_stat_sorts_no_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "is_small", lambda *_: False)
+    df = spark.range(1000).selectExpr("nullif(id % 7, 0) as k", "id as v")
+    joined = attach_group_stat(df, ["k"], [F.max("v").alias("m")], null_safe=True)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+    assert {(r.k, r.m) for r in joined.collect()} == {(k or None, max(v for v in range(1000) if v % 7 == k)) for k in range(7)}
+
+
 def test_top_per_group_breaks_ties_on_keys(spark):
     df = spark.createDataFrame([(1, "b", 5), (1, "a", 5), (1, "c", None), (2, None, 3), (2, "z", 3),
                                 (None, "q", 1)], "g int, code string, v int")

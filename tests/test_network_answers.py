@@ -8,6 +8,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 from raw_tables import data_root
 
 from vigil.operators.fitting import robust_line
@@ -129,6 +130,28 @@ def test_earliest_arrivals(spark):
                    (second, "E", at(9, 15, 2), 1), (second, "F", at(9, 25, 2), 2)]
 
 
+def test_search_does_not_shuffle_flights_again_for_each_step(spark, monkeypatch):
+    plans, checkpoint = [], DataFrame.checkpoint
+
+    def noted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString().splitlines())
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", noted)
+    flights = spark.createDataFrame([(a, b, at(8 + i), 30) for i, (a, b) in enumerate(("PA", "AB", "BC"))],
+                                    "origin string, dest string, dep_datetime timestamp_ntz, air_time int")
+    airports = spark.createDataFrame([(a, 0.0) for a in "PABC"], "faa string, tz double")
+    assert earliest_arrivals(flights, airports, "P").count() == 3
+    steps = 0
+    for plan in plans:
+        joins = [i for i, line in enumerate(plan) if "HashJoin [day" in line and "[day" in line and "Inner" in line]
+        for i in joins:
+            kept = next(j for j in range(i, len(plan)) if "InMemoryTableScan" in plan[j])
+            assert not any("Exchange" in line for line in plan[i:kept])
+            steps += 1
+    assert steps == 3
+
+
 def test_line_that_gross_errors_hardly_bend(spark):
     rng = random.Random(1)
     points = [(x, 20 + x // 8 + rng.randrange(-6, 7)) for x in range(50, 3000, 7)] + [(x, 490) for x in range(60, 900, 9)]

@@ -52,7 +52,9 @@ def earliest_arrivals(flights: DataFrame, airports: DataFrame, start: str) -> Da
 
     The search goes flight by flight: the k-th step extends the journeys that
     became faster in the step before, so the step in which an arrival stops
-    improving is its smallest number of flights.
+    improving is its smallest number of flights. Flights are dealt out once by day and
+    origin and kept so, which unlike a checkpoint lets each step find them without
+    another shuffle; only the arrivals that changed are sent to them.
     """
     shared_dir(flights.sparkSession)
     zones = airports.groupBy(F.col("faa").alias("origin")).agg(F.min("tz").alias("tz"), F.max("tz").alias("most")).where(
@@ -60,10 +62,10 @@ def earliest_arrivals(flights: DataFrame, airports: DataFrame, start: str) -> Da
     begin = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     leaves = F.timestamp_diff("SECOND", begin, F.col("dep_datetime")) - F.round(F.col("tz") * 3600).cast("long")
     legs = (flights.where("dest is not null and dep_datetime is not null and air_time >= 0").join(zones, "origin")
-            .groupBy(F.to_date("dep_datetime").alias("day"), "origin", "dest", leaves.alias("leaves"))
-            .agg(F.min("air_time").alias("air_time"))
+            .select(F.to_date("dep_datetime").alias("day"), "origin", "dest", leaves.alias("leaves"), "air_time")
             .select("day", "origin", "dest", "leaves", (F.col("leaves") + 60 * F.col("air_time")).alias("arrives"))
-            .where(F.col("dest") != start).checkpoint())
+            .where(F.col("dest") != start)
+            .repartition(int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions")), "day", "origin").persist())
     fresh = legs.where(F.col("origin") == start)
     reached, step = legs.select("day", "dest", F.lit(None).cast("long").alias("arrival"), F.lit(0).alias("n_flights")).where("false"), 0
     while True:
@@ -74,7 +76,9 @@ def earliest_arrivals(flights: DataFrame, airports: DataFrame, start: str) -> Da
         if faster.isEmpty():
             break
         reached = reached.join(faster, ["day", "dest"], "left_anti").unionByName(faster).checkpoint()
-        fresh = legs.join(faster.select("day", F.col("dest").alias("origin"), "arrival"), ["day", "origin"]).where("leaves >= arrival")
+        changed = faster.select("day", F.col("dest").alias("origin"), "arrival").hint("shuffle_hash")
+        fresh = legs.join(changed, ["day", "origin"]).where("leaves >= arrival")
+    legs.unpersist()
     return reached.select("day", "dest", F.timestamp_add("SECOND", F.col("arrival"), begin).alias("arrival_utc"), "n_flights")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vigil.sources import (load_raw, read_csv_raw, read_csv_typed, read_parquet, read_whole_files,
                            save_and_reload, sql_over_views, write_parquet)
-from vigil.sources.files import RAW_FORMAT_CONF
+from vigil.sources.files import MIN_SCAN_TASKS, RAW_FORMAT_CONF
 from vigil.sources.schemas import AIRPORTS, CENSUS
 
 
@@ -23,6 +23,15 @@ def test_parquet_round_trip(spark, tmp_path):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_tables_are_written_by_several_tasks_for_each_slot(spark, tmp_path):
+    slots = spark.sparkContext.defaultParallelism
+    spark.range(100 * slots).repartition(5 * slots).write.parquet(str(tmp_path / "raw"))
+    saved = save_and_reload(spark, spark.read.parquet(str(tmp_path / "raw")), str(tmp_path / "saved"))
+    assert len(saved.inputFiles()) >= 2 * slots
+    assert saved.count() == saved.distinct().count() == 100 * slots
+    assert spark.conf.get(MIN_SCAN_TASKS, None) is None  # as it was before
+
+
 def test_csv_readers(spark, tmp_path):
     path = tmp_path / "airports.csv"
     path.write_text("faa,name,lat,lon,alt,tz,dst\nPDX,Portland,45.5,-122.6,30,-8,A\n,, NA ,,x,,\n")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vigil.functions.numeric import ceil_ratio
 from vigil.functions.text import to_int
 from vigil.plans.aviation.cleaning import clean_flights
+from vigil.sources.files import even_scans
 
 ROUTE = ["origin", "dest"]
 
@@ -45,9 +46,10 @@ def take_delivery(flights: DataFrame, name: str, state: str) -> bool:
     # Cleaning without the means of each route, which only all deliveries together can tell.
     known = clean_flights(flights.withColumn("flight", F.col("air_time")), air_time=False).withColumn("air_time", to_int("flight"))
     unknown = F.col("air_time").isNull()
-    (known.groupBy(*ROUTE, "tailnum", unknown.alias("guessed"), F.when(unknown, F.col("air_time_projected")).alias("projected"))
-     .agg(F.count("*").alias("n_flights"), F.sum("air_time").alias("air_time"), F.max("dep_datetime").alias("last_departure"))
-     .withColumn("part", F.lit(part)).write.parquet(posixpath.join(state, "parts", part)))
+    kept = known.groupBy(*ROUTE, "tailnum", unknown.alias("guessed"), F.when(unknown, F.col("air_time_projected")).alias("projected")).agg(
+        F.count("*").alias("n_flights"), F.sum("air_time").alias("air_time"), F.max("dep_datetime").alias("last_departure"))
+    with even_scans(spark):
+        kept.withColumn("part", F.lit(part)).write.parquet(posixpath.join(state, "parts", part))
     spark.createDataFrame([(name, part)], "delivery string, part string").coalesce(1).write.mode("append").parquet(posixpath.join(state, "taken"))
     return True
 

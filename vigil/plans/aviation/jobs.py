@@ -11,8 +11,10 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ from vigil.plans.aviation.master import master_records
 from vigil.plans.aviation.quality import flag_airports, flag_flights, flag_planes
 from vigil.plans.aviation.star import flight_star as _star
 from vigil.plans.aviation.star import quality_star
-from vigil.sources.files import RAW_FORMAT_CONF, load_raw, table_path
+from vigil.sources.files import RAW_FORMAT_CONF, even_scans, load_raw, table_path
 from vigil.sources.stage import save_and_reload, stage_path
 
 
@@ -417,6 +419,10 @@ def aviation_master_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- end to end
 
+# Flight reports that are computed at the same time.
+REPORTS_TOGETHER = 4
+
+
 def aviation_batch_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the whole aviation chain and save every output.
 
@@ -443,8 +449,13 @@ def aviation_batch_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     matrix = save_and_reload(spark, quality_matrix(quality_star(ff, fa, fp)),
                              dataset_stage(spark, base_dir, "quality_matrix"))
     out["quality_matrix"] = matrix
-    for name, report in reports.FLIGHT_REPORTS.items():
-        out[f"report_{name}"] = save_and_reload(
-            spark, report(star), dataset_stage(spark, base_dir, "reports", name))
+
+    def save_report(name: str) -> DataFrame:
+        return save_and_reload(spark, reports.FLIGHT_REPORTS[name](star), dataset_stage(spark, base_dir, "reports", name))
+
+    # No report needs another one, so some run while the last tasks of others end.
+    with even_scans(spark), ThreadPoolExecutor(REPORTS_TOGETHER) as pool:
+        saved = {name: pool.submit(inheritable_thread_target(save_report), name) for name in reports.FLIGHT_REPORTS}
+        out.update({f"report_{name}": job.result() for name, job in saved.items()})
     return union_all(*[df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
                        for name, df in out.items()])
